@@ -57,16 +57,17 @@ def _image_to_map(image: Column) -> Column:
     return F.map_from_entries(F.reverse(first_of_name))
 
 
-def normalize_changes(entries: DataFrame) -> DataFrame:
+def normalize_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """One change per changed row of every data entry.
 
     Transaction markers are dropped and replayed entries (same file and
     offset) count once.  An entry without rows still gives one change with
-    an empty image.
+    an empty image.  Streams dedupe with bounded state before this step and
+    pass ``dedupe=False``.
     """
-    data = (entries
-            .filter(~F.col("entryType").isin(*TRANSACTION_MARKERS))
-            .dropDuplicates(["logfileName", "logfileOffset"]))
+    data = entries.filter(~F.col("entryType").isin(*TRANSACTION_MARKERS))
+    if dedupe:
+        data = data.dropDuplicates(["logfileName", "logfileOffset"])
     exploded = data.select(
         F.col("logfileName").alias("logfilename"),
         F.col("logfileOffset").alias("logfileoffset"),
@@ -131,7 +132,7 @@ def route(changes: DataFrame, tables, events=None) -> DataFrame:
 
 
 def with_prior_max_time(changes: DataFrame,
-                        block_bits: int = 22) -> DataFrame:
+                        block_bits: int = 22, initial_max=None) -> DataFrame:
     """Add ``priorMax``: greatest executeTime at earlier log positions.
 
     A single window over the whole log would run in one task.  Instead the
@@ -153,7 +154,8 @@ def with_prior_max_time(changes: DataFrame,
     return (with_block
             .withColumn("_inside", F.max("executeTime").over(inside))
             .join(prefix, ["logfilename", "_block"], "left")
-            .withColumn("priorMax", F.greatest("_inside", "_before"))
+            .withColumn("priorMax", F.greatest("_inside", "_before",
+                                               F.lit(initial_max).cast("bigint")))
             .drop("_block", "_inside", "_before"))
 
 
@@ -166,9 +168,14 @@ def late_changes(changes: DataFrame, allowed_disorder_ms: int = 2000) -> DataFra
                     wm.alias("watermark")))
 
 
-def drop_late(changes: DataFrame, allowed_disorder_ms: int = 2000) -> DataFrame:
-    """Changes that are not late (see ``late_changes``)."""
-    marked = with_prior_max_time(changes)
+def drop_late(changes: DataFrame, allowed_disorder_ms: int = 2000,
+              initial_max=None) -> DataFrame:
+    """Changes that are not late (see ``late_changes``).
+
+    ``initial_max`` is the greatest time of changes seen before these
+    (a stream carries it from one micro-batch to the next).
+    """
+    marked = with_prior_max_time(changes, initial_max=initial_max)
     return marked.filter(
         F.col("priorMax").isNull()
         | (F.col("executeTime") >= F.col("priorMax") - allowed_disorder_ms)

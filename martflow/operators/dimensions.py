@@ -27,23 +27,43 @@ SNAPSHOT_COLUMNS = {
 
 def latest_by_key(changes: DataFrame, keys=("tableName", "key")) -> DataFrame:
     """The change at the greatest log position per key (deletes included)."""
-    latest = F.max_by(
-        F.struct(*[F.col(c) for c in POSITION], "eventType", "columns",
-                 "executeTime"),
-        position())
+    values = [c for c in changes.columns if c not in keys]
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), position())
     return (changes.groupBy(*keys).agg(latest.alias("_l"))
             .select(*keys, "_l.*"))
 
 
+STATE_COLUMNS = ("tableName", "key", "eventType", "columns", *POSITION)
+
+
+def dimension_changes(changes: DataFrame,
+                      tables: dict[str, str] = DIMENSION_KEYS) -> DataFrame:
+    """Accepted insert/update/delete changes of the dimension tables."""
+    return (accepted_changes(changes)
+            .filter(F.col("tableName").isin(*tables)
+                    & F.col("eventType").isin(*ROW_EVENTS))
+            .select(*STATE_COLUMNS))
+
+
+def dimension_state(rows: DataFrame) -> DataFrame:
+    """Latest change per (table, key), deletes kept as tombstones.
+
+    Keeping tombstones with their position means a replayed older insert
+    can never revive a deleted row; merging state with new changes is the
+    same call on their union.
+    """
+    return latest_by_key(rows).select(*STATE_COLUMNS)
+
+
+def live_dimensions(state: DataFrame) -> DataFrame:
+    return (state.filter(F.col("eventType") != "delete")
+            .select("tableName", "key", "columns", *POSITION))
+
+
 def sync_dimensions(changes: DataFrame,
                     tables: dict[str, str] = DIMENSION_KEYS) -> DataFrame:
     """Live dimension rows: (tableName, key, columns, position)."""
-    rows = (accepted_changes(changes)
-            .filter(F.col("tableName").isin(*tables)
-                    & F.col("eventType").isin(*ROW_EVENTS)))
-    return (latest_by_key(rows)
-            .filter(F.col("eventType") != "delete")
-            .select("tableName", "key", "columns", *POSITION))
+    return live_dimensions(dimension_state(dimension_changes(changes, tables)))
 
 
 def load_dimension_snapshots(dimensions: DataFrame) -> DataFrame:
