@@ -456,3 +456,57 @@ REFERENCE_SQL = {
     "derive_refunds": DERIVE_REFUNDS_SQL,
     "recompute_order_totals": RECOMPUTE_ORDER_TOTALS_SQL,
 }
+
+# -- point-in-time enrichment -------------------------------------------------------------
+
+_RANKED = CHANGES_CTE + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY logfilename, logfileoffset, rowIndex) AS posn
+           FROM accepted),
+dims AS (SELECT tableName, key, posn, eventType, image FROM ranked
+         WHERE isShopRow AND tableName IN ('shop_goods', 'shop_goods_cats', 'shop_shops',
+                                           'shop_org', 'shop_shop_cats'))
+"""
+
+
+def _version(table: str, key: str, at: str = "o.posn") -> str:
+    """Image of ``table`` row ``key`` in force just before position ``at``."""
+    return (f"(SELECT CASE WHEN d.eventType <> 'delete' THEN d.image END FROM dims d "
+            f"WHERE d.tableName = '{table}' AND d.key = {key} AND d.posn < {at} "
+            f"ORDER BY d.posn DESC LIMIT 1)")
+
+
+ORDER_LINES_WIDE_SQL = _RANKED + f""",
+lines AS (
+  SELECT posn, {_int(_get('ogId'))} AS ogId, {_int(_get('orderId'))} AS orderId,
+         {_int(_get('goodsId'))} AS goodsId, {_int(_get('goodsNum'))} AS goodsNum,
+         {_dbl(_get('goodsPrice'))} AS goodsPrice, {_get('goodsName')} AS goodsName
+  FROM ranked WHERE tableName = 'shop_order_goods' AND eventType = 'insert'),
+g AS (SELECT *, {_version('shop_goods', 'o.goodsId')} AS gimg FROM lines o),
+g2 AS (SELECT *, {_int(_get('shopId', 'gimg'))} AS shopId, {_int(_get('goodsCatId', 'gimg'))} AS catId FROM g),
+c3 AS (SELECT *, {_version('shop_goods_cats', 'o.catId')} AS c3img FROM g2 o),
+c3b AS (SELECT *, {_int(_get('parentId', 'c3img'))} AS c2key FROM c3),
+c2 AS (SELECT *, {_version('shop_goods_cats', 'o.c2key')} AS c2img FROM c3b o),
+c2b AS (SELECT *, {_int(_get('parentId', 'c2img'))} AS c1key FROM c2),
+c1 AS (SELECT *, {_version('shop_goods_cats', 'o.c1key')} AS c1img FROM c2b o),
+s AS (SELECT *, {_version('shop_shops', 'o.shopId')} AS simg FROM c1 o),
+s2 AS (SELECT *, {_int(_get('areaId', 'simg'), 'INTEGER')} AS areaId FROM s),
+ci AS (SELECT *, {_version('shop_org', 'o.areaId')} AS cimg FROM s2 o),
+ci2 AS (SELECT *, {_int(_get('parentId', 'cimg'))} AS rkey FROM ci),
+r AS (SELECT *, {_version('shop_org', 'o.rkey')} AS rimg FROM ci2 o)
+SELECT ogId, orderId, goodsId, goodsNum, goodsPrice, goodsName, shopId,
+       CASE WHEN c3img IS NOT NULL THEN CAST(catId AS INTEGER) END AS goodsThirdCatId,
+       {_get('catName', 'c3img')} AS goodsThirdCatName,
+       CASE WHEN c2img IS NOT NULL THEN CAST(c2key AS INTEGER) END AS goodsSecondCatId,
+       {_get('catName', 'c2img')} AS goodsSecondCatName,
+       CASE WHEN c1img IS NOT NULL THEN CAST(c1key AS INTEGER) END AS goodsFirstCatId,
+       {_get('catName', 'c1img')} AS goodsFirstCatName,
+       CASE WHEN simg IS NOT NULL THEN areaId END AS areaId,
+       {_get('shopName', 'simg')} AS shopName, {_get('shopCompany', 'simg')} AS shopCompany,
+       CASE WHEN cimg IS NOT NULL THEN CAST(areaId AS INTEGER) END AS cityId,
+       {_get('orgName', 'cimg')} AS cityName,
+       CASE WHEN rimg IS NOT NULL THEN CAST(rkey AS INTEGER) END AS regionId,
+       {_get('orgName', 'rimg')} AS regionName
+FROM r
+"""
+
+REFERENCE_SQL["order_lines_stream"] = ORDER_LINES_WIDE_SQL

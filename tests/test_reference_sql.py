@@ -41,6 +41,7 @@ JOBS = {
     "split_locations": events.split_locations,
     "derive_refunds": details.derive_refunds,
     "recompute_order_totals": details.recompute_order_totals,
+    "order_lines_stream": details.order_lines_wide,
 }
 
 
