@@ -84,6 +84,16 @@ def click_records(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
         F.unix_millis("_ts").alias("timestamp"))
 
 
+def click_activity(parsed: DataFrame) -> DataFrame:
+    """Visitor, address and time of every parsed click, without location.
+
+    Each parsed line is exactly one click record (ranges do not overlap),
+    so counts over clicks can skip the range lookup.
+    """
+    return parsed.filter(F.col("_ok")).select(
+        "topic_offset", "uid", "ip", F.unix_millis("_ts").alias("timestamp"))
+
+
 def request_details(parsed: DataFrame) -> DataFrame:
     """Path, query string, cookie, address and calendar fields per click."""
     ok = parsed.filter(F.col("_ok"))

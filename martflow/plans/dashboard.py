@@ -15,7 +15,7 @@ from martflow.operators import clicks as ck
 from martflow.plans import events as ev_jobs
 from martflow.plans.changes import changes
 from martflow.plans.orders import DASHBOARD_AS_OF
-from martflow.session import use_utc
+from martflow.session import checkpoint_root, use_utc
 from martflow.sources.tables import read_table
 
 STAR_DAY = "20261115"
@@ -30,8 +30,8 @@ def sales_by_region_category_payment(spark: SparkSession, root: str, dt_value: s
 
 def _funnel(spark, root, day, ch=None):
     ch = changes(spark, root) if ch is None else ch
-    return db.conversion_funnel(spark, ev_jobs.clicks_wide(spark, root),
-                                ev_jobs.carts_wide(spark, root), o.order_facts(ch),
+    return db.conversion_funnel(spark, ev_jobs.click_activity(spark, root),
+                                ev_jobs.cart_events(spark, root), o.order_facts(ch),
                                 o.current_orders(ch), day)
 
 
@@ -44,10 +44,15 @@ def dashboard_snapshot(spark: SparkSession, root: str, as_of: str = DASHBOARD_AS
     """Every dashboard panel at ``as_of`` in one nested row."""
     use_utc(spark)
     ch = changes(spark, root)
-    rollup = m.order_rollup(o.order_facts(ch))
+    # The rollup is small and feeds eight panels: write it once to the
+    # checkpoint folder instead of deriving it from the change log eight times.
+    checkpoint_root(spark)
+    rollup = m.order_rollup(o.order_facts(ch)).checkpoint()
     areas = read_table(spark, root, "areas")
     d0 = (dt.datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S") - dt.timedelta(microseconds=1)).date()
-    traffic = ck.daily_traffic(ev_jobs.clicks_wide(spark, root)).filter(F.col("day") == F.lit(d0))
+    activity = ev_jobs.click_activity(spark, root)
+    on_d0 = F.to_date(F.timestamp_millis("timestamp")) == F.lit(d0)
+    traffic = ck.daily_traffic(activity.filter(on_d0))
     panels = {
         "traffic": traffic,
         "funnel": _funnel(spark, root, d0.isoformat(), ch),

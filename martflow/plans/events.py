@@ -64,12 +64,23 @@ def split_locations(spark: SparkSession, root: str) -> DataFrame:
     return texts.select(*geo.split_locations(F.col("country")))
 
 
+def click_activity(spark, root):
+    """Visitor, address and time per click (no location lookup needed)."""
+    return ck.click_activity(parsed_clicks(spark, root))
+
+
 def daily_traffic(spark, root):
-    return ck.daily_traffic(clicks_wide(spark, root))
+    return ck.daily_traffic(click_activity(spark, root))
 
 
 def daily_traffic_approx(spark, root):
-    return ck.daily_traffic_approx(clicks_wide(spark, root))
+    return ck.daily_traffic_approx(click_activity(spark, root))
+
+
+def cart_events(spark, root):
+    """Typed cart events without enrichment."""
+    use_utc(spark)
+    return ev.cart_events(ev.parse_messages(read_table(spark, root, "cart_log"), ev.CART_JSON))
 
 
 def filtered_counts_by_city(spark, root, excluded: str = EXCLUDED_CITY):
