@@ -89,3 +89,54 @@ class VersionedTable:
 
 def schema_of(df: DataFrame) -> StructType:
     return df.schema
+
+
+class BucketedTable:
+    """Keyed state in hash buckets; a micro-batch rewrites only the buckets
+    its keys fall in.
+
+    Layout: ``<path>/v=<batch>/_bucket=<b>/``.  A reader takes, for every
+    bucket, the newest complete version that holds it, so untouched buckets
+    are never copied and a re-run batch rewrites exactly its own version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
+                 keys, buckets: int = 64):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.buckets = list(keys), buckets
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _paths(self, before: int | None, only=None) -> list[str]:
+        latest = {}
+        for n, vpath in _children(self.spark, self.path, "v="):
+            if before is not None and n >= before:
+                continue
+            fs, p, _ = _fs(self.spark, vpath)
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("_bucket="):
+                    b = int(name.split("=", 1)[1])
+                    if only is None or b in only:
+                        latest[b] = st.getPath().toString()
+        return [latest[b] for b in sorted(latest)]
+
+    def read(self, before: int | None = None, only=None) -> DataFrame:
+        paths = self._paths(before, only)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, updates: DataFrame, batch_id: int, combine) -> None:
+        """Write version ``batch_id``: ``combine(old rows ∪ updates)`` for the
+        touched buckets only."""
+        updates = updates.withColumn("_bucket", self.bucket()).persist()
+        try:
+            touched = {r[0] for r in updates.select("_bucket").distinct().collect()}
+            old = self.read(before=batch_id, only=touched).withColumn("_bucket", self.bucket())
+            merged = combine(old.unionByName(updates.select(*old.columns))).withColumn("_bucket", self.bucket())
+            (merged.write.mode("overwrite").partitionBy("_bucket")
+             .parquet(f"{self.path}/v={batch_id:012d}"))
+        finally:
+            updates.unpersist()
