@@ -9,7 +9,7 @@ from martflow.operators import clicks as ck
 from martflow.operators import events as ev
 from martflow.operators import geo
 from martflow.plans.dimensions import sync_dimensions
-from martflow.session import use_utc
+from martflow.session import checkpoint_root, use_utc
 from martflow.sources.tables import read_table
 
 # Place text of the reverse range lookup.
@@ -92,8 +92,11 @@ def carts_wide(spark: SparkSession, root: str) -> DataFrame:
     """Enriched add-to-cart events against the final dimensions."""
     use_utc(spark)
     carts = ev.cart_events(ev.parse_messages(read_table(spark, root, "cart_log"), ev.CART_JSON))
-    return ev.carts_wide(carts, sync_dimensions(spark, root),
-                         read_table(spark, root, "ip_ranges"))
+    # Goods, categories and shops all come from the dimension state: derive
+    # it from the change log once and read the written copy three times.
+    checkpoint_root(spark)
+    dims = sync_dimensions(spark, root).checkpoint()
+    return ev.carts_wide(carts, dims, read_table(spark, root, "ip_ranges"))
 
 
 def reviews_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -510,3 +510,125 @@ FROM r
 """
 
 REFERENCE_SQL["order_lines_stream"] = ORDER_LINES_WIDE_SQL
+
+# -- clicks ----------------------------------------------------------------------------------
+
+# The access-log pattern without possessive quantifiers (same matches here).
+_LOG_RE = (r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^"]+)" (\d{3}) (\S+) '
+           r'"((?:[^"\\]|\\.)*)" "((?:[^"\\]|\\.)*)"(?: "([^"]*)" "([^"]*)")?$')
+
+
+def _click_location(s: str) -> tuple[str, str]:
+    ps = f"string_split(regexp_replace({s}, '省+$', ''), '省')"
+    prov = (f"CASE WHEN len({ps}) >= 2 THEN {ps}[1] || '省' WHEN strpos({s}, '市') > 0 "
+            f"THEN substr({s}, 1, strpos({s}, '市') - 1) ELSE {s} END")
+    city = f"CASE WHEN len({ps}) >= 2 THEN {ps}[2] ELSE {s} END"
+    return prov, city
+
+
+_RANGES = f"""ranges AS (
+  SELECT {_IPNUM.format(c='beginIp')} AS b, {_IPNUM.format(c='endIp')} AS e, country, area FROM ip_ranges)"""
+
+_PROV, _CITY = _click_location("country")
+
+CLICKS_CTE = f"""
+WITH lines AS (SELECT DISTINCT ON (topic_offset) * FROM access_log),
+parsed AS (
+  SELECT topic_offset, line,
+         regexp_extract(line, '{_LOG_RE}', ['uid', 'ip', 'ident', 'time', 'requestMethod', 'requestUrl',
+           'requestProtocol', 'responseStatus', 'responseBodyBytes', 'referrer', 'userAgent']) AS f
+  FROM lines WHERE regexp_full_match(line, '{_LOG_RE}')
+),
+typed AS (
+  SELECT topic_offset, f.*, try_strptime(f.time, '%d/%b/%Y:%H:%M:%S %z') AS ts FROM parsed
+),
+ok AS (SELECT * FROM typed WHERE ts IS NOT NULL),
+{_RANGES},
+located AS (
+  SELECT ok.*, {_IPNUM.format(c='ok.ip')} AS ipNum,
+         coalesce(r.country, '未知国家') AS country,
+         CASE WHEN r.b IS NULL THEN '未知地区' WHEN trim(r.area) = 'CZ88.NET' THEN '本机或本网络' ELSE r.area END AS area
+  FROM ok LEFT JOIN ranges r ON {_IPNUM.format(c='ok.ip')} BETWEEN r.b AND r.e
+),
+clicks AS (
+  SELECT topic_offset, uid, ip, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS requestTime,
+         requestMethod, requestUrl, requestProtocol, CAST(responseStatus AS INTEGER) AS responseStatus,
+         responseBodyBytes, referrer, userAgent,
+         nullif(regexp_replace(regexp_replace(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1),
+                '^.*@', ''), ':[0-9]*$', ''), '') AS referDomain,
+         {_PROV} AS province, {_CITY} AS city, epoch_ms(ts) AS timestamp
+  FROM located
+)
+"""
+
+CLICKS_WIDE_SQL = CLICKS_CTE + """
+SELECT uid, ip, requestTime, requestMethod, requestUrl, requestProtocol, responseStatus,
+       responseBodyBytes, referrer, userAgent, referDomain, province, city, timestamp FROM clicks
+"""
+
+DAILY_TRAFFIC_SQL = CLICKS_CTE + """,
+per_day AS (SELECT CAST(to_timestamp(timestamp / 1000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS pv,
+                   count(DISTINCT uid) AS uv, count(DISTINCT ip) AS ips FROM clicks GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM per_day)
+SELECT d.day, coalesce(p.pv, 0) AS pv, coalesce(p.uv, 0) AS uv, coalesce(p.ips, 0) AS ips
+FROM days d LEFT JOIN per_day p ON d.day = p.day
+"""
+
+FILTERED_COUNTS_BY_CITY_SQL = CLICKS_CTE + """
+SELECT city, CAST(sum(CASE WHEN city <> '北京市' THEN 1 END) AS BIGINT) AS filtered FROM clicks GROUP BY city
+"""
+
+LOCATE_ADDRESSES_SQL = CLICKS_CTE.replace("WITH lines AS", "WITH cart_ips AS (\n"
+    "  SELECT DISTINCT json_extract_string(value, '$.ip') AS ip FROM cart_log\n"
+    "  WHERE json_valid(value) AND json_type(value) = 'OBJECT'),\nlines AS") + """,
+matched AS (SELECT DISTINCT regexp_extract(line, '^(\\S+) (\\S+) ', 2) AS ip FROM lines
+            WHERE regexp_full_match(line, '""" + _LOG_RE.replace("'", "''") + """')),
+ips AS (SELECT ip FROM matched UNION SELECT ip FROM cart_ips WHERE ip IS NOT NULL)
+SELECT i.ip, """ + _IPNUM.format(c='i.ip') + """ AS ipNum, coalesce(r.country, '未知国家') AS country,
+       CASE WHEN r.b IS NULL THEN '未知地区' WHEN trim(r.area) = 'CZ88.NET' THEN '本机或本网络' ELSE r.area END AS area
+FROM ips i LEFT JOIN ranges r ON """ + _IPNUM.format(c='i.ip') + """ BETWEEN r.b AND r.e
+"""
+
+BACKFILL_ORDER_LINES_SQL = CHANGES_CTE + "," + _CURRENT_ORDERS + "," + _CURRENT_LINES + f""",
+goods AS (SELECT key AS goodsId, {_dbl(_get('shopPrice'))} AS shopPrice FROM live WHERE tableName = 'shop_goods'),
+j AS (
+  SELECT l.*, CASE WHEN o.orderId IS NOT NULL THEN o.createTime ELSE l.createtime END AS newTime,
+         g.shopPrice
+  FROM current_lines l LEFT JOIN current_orders o ON l.orderId = o.orderId
+  LEFT JOIN goods g ON l.goodsId = g.goodsId),
+k AS (SELECT *, coalesce(starts_with(newTime, '2026-11-15'), false) AS onDay FROM j)
+SELECT ogId, orderId, goodsId, goodsNum,
+       CASE WHEN onDay AND shopPrice IS NOT NULL THEN shopPrice ELSE goodsPrice END AS goodsPrice,
+       CASE WHEN onDay THEN (CASE WHEN shopPrice IS NOT NULL THEN shopPrice ELSE goodsPrice END) * goodsNum
+            ELSE payPrice END AS payPrice,
+       newTime AS createtime
+FROM k
+"""
+
+CATEGORY_ANCESTRY_SQL = CHANGES_CTE + "," + _CATS + """,
+walk AS (
+  WITH RECURSIVE w(catId, node, chain, stop, cyc) AS (
+    SELECT catId, catId, [catId], false, false FROM cats
+    UNION ALL
+    SELECT w.catId, c.catId, list_append(w.chain, c.catId), false, false
+    FROM w JOIN cats cur ON cur.catId = w.node JOIN cats c ON c.catId = cur.parentId
+    WHERE NOT list_contains(w.chain, c.catId)
+  )
+  SELECT * FROM w
+),
+deepest AS (SELECT catId, arg_max(chain, len(chain)) AS chain FROM walk GROUP BY catId)
+SELECT d.catId, d.chain[-1] AS rootId, CAST(len(d.chain) - 1 AS INTEGER) AS depth,
+       array_to_string(list_reverse(d.chain), '/') AS path,
+       coalesce(list_contains(d.chain, c.parentId), false) AS cycle
+FROM deepest d JOIN cats c ON c.catId = d.chain[-1]
+"""
+
+REFERENCE_SQL.update({
+    "clicks_wide_stream": CLICKS_WIDE_SQL,
+    "daily_traffic": DAILY_TRAFFIC_SQL,
+    "daily_traffic_stream": DAILY_TRAFFIC_SQL,
+    "filtered_counts_by_city": FILTERED_COUNTS_BY_CITY_SQL,
+    "locate_addresses": LOCATE_ADDRESSES_SQL,
+    "backfill_order_lines": BACKFILL_ORDER_LINES_SQL,
+    "category_ancestry": CATEGORY_ANCESTRY_SQL,
+})

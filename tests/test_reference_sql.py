@@ -42,6 +42,13 @@ JOBS = {
     "derive_refunds": details.derive_refunds,
     "recompute_order_totals": details.recompute_order_totals,
     "order_lines_stream": details.order_lines_wide,
+    "clicks_wide_stream": events.clicks_wide,
+    "daily_traffic": events.daily_traffic,
+    "daily_traffic_stream": events.daily_traffic,
+    "filtered_counts_by_city": events.filtered_counts_by_city,
+    "locate_addresses": events.locate_addresses,
+    "backfill_order_lines": details.backfill_order_lines,
+    "category_ancestry": dimensions.category_ancestry,
 }
 
 
