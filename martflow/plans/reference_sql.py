@@ -632,3 +632,146 @@ REFERENCE_SQL.update({
     "backfill_order_lines": BACKFILL_ORDER_LINES_SQL,
     "category_ancestry": CATEGORY_ANCESTRY_SQL,
 })
+
+# -- typed order records, reviews and carts ------------------------------------------------
+
+
+def _typed(fields: list[tuple[str, str]], image: str = "image") -> str:
+    out = []
+    for name, typ in fields:
+        v = _get(name, image)
+        if typ == "bigint":
+            out.append(f"{_int(v)} AS {name}")
+        elif typ == "int":
+            out.append(f"{_int(v, 'INTEGER')} AS {name}")
+        elif typ == "double":
+            out.append(f"{_dbl(v)} AS {name}")
+        else:
+            out.append(f"{v} AS {name}")
+    return ", ".join(out)
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    return [tuple(p.strip().split()) for p in ddl.split(",")]
+
+
+# Same field list as the order record (51 fields) and the order line record.
+_ORDER_DDL = (
+    "orderId bigint, orderNo string, userId bigint, orderStatus int, goodsMoney double, "
+    "deliverType int, deliverMoney double, totalMoney double, realTotalMoney double, payType int, "
+    "isPay int, areaId int, areaIdPath string, userName string, userAddress string, userPhone string, "
+    "orderScore int, isInvoice int, invoiceClient string, orderRemarks string, orderSrc int, "
+    "needPay double, payRand int, orderType int, isRefund int, isAppraise int, cancelReason int, "
+    "rejectReason int, rejectOtherReason string, isClosed int, goodsSearchKeys string, "
+    "orderunique string, receiveTime string, deliveryTime string, tradeNo string, dataFlag int, "
+    "createTime string, settlementId int, commissionFee double, scoreMoney double, useScore int, "
+    "orderCode string, extraJson string, orderCodeTargetId int, noticeDeliver int, invoiceJson string, "
+    "lockCashMoney double, payTime string, isBatch int, totalPayFee int, isFromCart string")
+_LINE_DDL = ("ogId bigint, orderId bigint, goodsId bigint, goodsNum bigint, goodsPrice double, "
+             "payPrice double, goodsName string, createtime string")
+
+ORDER_FACTS_SQL = CHANGES_CTE + f"""
+SELECT {_typed(_fields(_ORDER_DDL))} FROM accepted
+WHERE tableName = 'shop_orders' AND eventType = 'insert'
+"""
+
+CURRENT_ORDERS_SQL = CHANGES_CTE + f"""
+SELECT {_typed(_fields(_ORDER_DDL))} FROM live WHERE tableName = 'shop_orders'
+"""
+
+CURRENT_ORDER_LINES_SQL = CHANGES_CTE + f"""
+SELECT {_typed(_fields(_LINE_DDL))} FROM live WHERE tableName = 'shop_order_goods'
+"""
+
+_MILLIS_TEXT = ("CASE WHEN regexp_full_match(trim({v}), '[0-9]+') THEN "
+                "strftime(make_timestamp(CAST(trim({v}) AS BIGINT) * 1000), '%Y-%m-%d %H:%M:%S') END")
+
+
+def _json_text(member: str, src: str = "value") -> str:
+    """Member as text exactly as written (strings unquoted)."""
+    return (f"CASE WHEN json_type({src}, '$.{member}') = 'VARCHAR' THEN json_extract_string({src}, '$.{member}') "
+            f"WHEN json_type({src}, '$.{member}') = 'NULL' THEN NULL "
+            f"ELSE CAST(json_extract({src}, '$.{member}') AS VARCHAR) END")
+
+
+def _json_int(member: str) -> str:
+    t = _json_text(member)
+    return f"(CASE WHEN regexp_full_match(trim({t}, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim({t}, ' ') AS INTEGER) END)"
+
+
+REVIEWS_WIDE_SQL = CHANGES_CTE + f""",
+msgs AS (SELECT DISTINCT ON (topic_offset) * FROM review_log
+         WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+goods AS (SELECT key AS gid, {_get('goodsName')} AS goodsName, {_int(_get('shopId'))} AS shopId
+          FROM live WHERE tableName = 'shop_goods'),
+r AS (
+  SELECT {_json_text('userId')} AS userId, {_json_text('userName')} AS userName,
+         {_json_text('orderGoodsId')} AS orderGoodsId, {_json_int('starScore')} AS starScore,
+         {_json_text('comments')} AS comments,
+         coalesce({_json_text('assetsViedoJSON')}, {_json_text('imageViedoJSON')}) AS assetsViedoJSON,
+         {_MILLIS_TEXT.format(v=_json_text('timestamp'))} AS createTime,
+         {_json_text('goodsId')} AS goodsId
+  FROM msgs)
+SELECT r.*, g.goodsName, g.shopId FROM r LEFT JOIN goods g ON {_int('r.goodsId')} = g.gid
+"""
+
+_CART_LOC = "coalesce(country, '未知国家')"
+
+CARTS_WIDE_SQL = CHANGES_CTE + "," + _CATS + f""",
+{_RANGES},
+msgs AS (SELECT DISTINCT ON (topic_offset) * FROM cart_log
+         WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+c AS (
+  SELECT {_json_text('goodsId')} AS goodsId, {_json_text('userId')} AS userId,
+         {_json_int('count')} AS count, {_json_text('guid')} AS guid,
+         {_MILLIS_TEXT.format(v=_json_text('addTime'))} AS addTime, {_json_text('ip')} AS ip
+  FROM msgs),
+goods AS (SELECT key AS gid, {_dbl(_get('shopPrice'))} AS price, {_get('goodsName')} AS gname,
+                 {_int(_get('shopId'))} AS gshop, {_int(_get('goodsCatId'))} AS gcat
+          FROM live WHERE tableName = 'shop_goods'),
+shops AS (SELECT key AS sid, {_get('shopName')} AS sname, {_int(_get('areaId'), 'INTEGER')} AS areaId
+          FROM live WHERE tableName = 'shop_shops'),
+orgs AS (SELECT key AS oid, {_get('orgName')} AS oname, {_int(_get('parentId'))} AS oparent
+         FROM live WHERE tableName = 'shop_org'),
+j AS (
+  SELECT c.*, g.*, c3.catName AS n3, c2.catId AS id2, c2.catName AS n2, c1.catId AS id1, c1.catName AS n1,
+         s.sid, s.sname, city.oid AS cityId, city.oname AS cityName, prov.oid AS provId, prov.oname AS provName,
+         c3.catId AS id3, coalesce(r.country, '未知国家') AS country
+  FROM c LEFT JOIN goods g ON {_int('c.goodsId')} = g.gid
+  LEFT JOIN cats c3 ON g.gcat = c3.catId LEFT JOIN cats c2 ON c3.parentId = c2.catId
+  LEFT JOIN cats c1 ON c2.parentId = c1.catId
+  LEFT JOIN shops s ON g.gshop = s.sid LEFT JOIN orgs city ON s.areaId = city.oid
+  LEFT JOIN orgs prov ON city.oparent = prov.oid
+  LEFT JOIN ranges r ON {_IPNUM.format(c='c.ip')} BETWEEN r.b AND r.e),
+k AS (
+  SELECT *, gid IS NOT NULL AND id3 IS NOT NULL AND id2 IS NOT NULL AND id1 IS NOT NULL
+            AND sid IS NOT NULL AND cityId IS NOT NULL AND provId IS NOT NULL AS found,
+         string_split(regexp_replace(country, '省+$', ''), '省') AS ps,
+         string_split(regexp_replace(country, '市+$', ''), '市') AS cs
+  FROM j)
+SELECT goodsId, userId, count, guid, addTime, ip,
+       CASE WHEN found THEN price ELSE 0.0 END AS goodsPrice,
+       CASE WHEN found THEN gname ELSE '' END AS goodsName,
+       CASE WHEN found THEN n3 ELSE '' END AS goodsCat3,
+       CASE WHEN found THEN n2 ELSE '' END AS goodsCat2,
+       CASE WHEN found THEN n1 ELSE '' END AS goodsCat1,
+       CASE WHEN found THEN CAST(sid AS VARCHAR) ELSE '' END AS shopId,
+       CASE WHEN found THEN sname ELSE '' END AS shopName,
+       CASE WHEN found THEN CAST(provId AS VARCHAR) ELSE '' END AS shopProvinceId,
+       CASE WHEN found THEN provName ELSE '' END AS shopProvinceName,
+       CASE WHEN found THEN CAST(cityId AS VARCHAR) ELSE '' END AS shopCityId,
+       CASE WHEN found THEN cityName ELSE '' END AS shopCityName,
+       CASE WHEN NOT found THEN '' WHEN len(ps) >= 2 THEN ps[1] || '省' WHEN len(cs) >= 2 THEN cs[1] || '市'
+            ELSE coalesce(cs[1], '') END AS clientProvince,
+       CASE WHEN NOT found THEN '' WHEN len(ps) >= 2 THEN ps[2] WHEN len(cs) >= 2 THEN cs[2] ELSE '' END AS clientCity
+FROM k
+"""
+
+REFERENCE_SQL.update({
+    "order_facts_stream": ORDER_FACTS_SQL,
+    "current_orders": CURRENT_ORDERS_SQL,
+    "current_order_lines": CURRENT_ORDER_LINES_SQL,
+    "order_rollup_stream": ORDER_ROLLUP_SQL,
+    "reviews_wide_stream": REVIEWS_WIDE_SQL,
+    "carts_wide_stream": CARTS_WIDE_SQL,
+})

@@ -49,6 +49,12 @@ JOBS = {
     "locate_addresses": events.locate_addresses,
     "backfill_order_lines": details.backfill_order_lines,
     "category_ancestry": dimensions.category_ancestry,
+    "order_facts_stream": orders.order_facts,
+    "current_orders": orders.current_orders,
+    "current_order_lines": orders.current_order_lines,
+    "order_rollup_stream": orders.order_rollup,
+    "reviews_wide_stream": events.reviews_wide,
+    "carts_wide_stream": events.carts_wide,
 }
 
 
