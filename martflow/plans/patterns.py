@@ -73,6 +73,14 @@ def repeated_messages(spark, root, n=5, within_ms=10_000):
     return pt.repeated_messages(read_table(spark, root, "user_activity"), n, within_ms)
 
 
+def message_alerts(spark, root, word="SCAM", n=5, within_ms=10_000):
+    """Keyword bursts and repeated messages, tagged by rule."""
+    keyword = keyword_bursts(spark, root, word, n, within_ms)
+    repeat = repeated_messages(spark, root, n, within_ms)
+    return (keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
+            .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
+
+
 def temperature_warnings(spark, root, limit=100.0, within_ms=10_000):
     return pt.temperature_warnings(read_table(spark, root, "rack_events"), limit, within_ms)
 

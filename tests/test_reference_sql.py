@@ -55,6 +55,11 @@ JOBS = {
     "order_rollup_stream": orders.order_rollup,
     "reviews_wide_stream": events.reviews_wide,
     "carts_wide_stream": events.carts_wide,
+    "upsert_order_detail": details.order_detail,
+    "login_failures_stream": patterns.consecutive_login_failures,
+    "rack_alerts_stream": patterns.temperature_alerts,
+    "message_alerts_stream": patterns.message_alerts,
+    "conversion_funnel": dashboard.conversion_funnel,
 }
 
 
