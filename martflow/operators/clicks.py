@@ -42,12 +42,13 @@ def url_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def parse_access_log(log: DataFrame) -> DataFrame:
+def parse_access_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Split lines into fields; ``_ok`` marks lines that parse fully.
 
-    Copies share a topic_offset and count once.
+    Copies share a topic_offset and count once (streams dedupe with bounded
+    state beforehand and pass ``dedupe=False``).
     """
-    lines = log.dropDuplicates(["topic_offset"])
+    lines = log.dropDuplicates(["topic_offset"]) if dedupe else log
     line = F.col("line")
     matched = line.rlike(ACCESS_LOG_PATTERN)
     cols = {}

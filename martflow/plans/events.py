@@ -103,3 +103,13 @@ def reviews_wide(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     reviews = ev.review_events(ev.parse_messages(read_table(spark, root, "review_log"), ev.REVIEW_JSON))
     return ev.reviews_wide(reviews, sync_dimensions(spark, root))
+
+
+def cart_hot_goods(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Daily top goods by cart adds."""
+    return ev.cart_hot_goods(cart_events(spark, root), k)
+
+
+def review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Daily review counts and mean stars per goods."""
+    return ev.review_scores(reviews_wide(spark, root))

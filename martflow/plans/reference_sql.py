@@ -818,3 +818,71 @@ REFERENCE_SQL.update({
     "message_alerts_stream": MESSAGE_ALERTS_SQL,
     "conversion_funnel": CONVERSION_FUNNEL_SQL,
 })
+
+_GOODS_COLUMNS = (
+    "goodsId goodsSn productNo goodsName goodsImg shopId shopName goodsType marketPrice "
+    "shopPrice warnStock goodsStock goodsUnit goodsTips isSale isBest isHot isNew isRecom "
+    "goodsCatIdPath goodsThirdCatId goodsThirdCatName goodsSecondCatId goodsSecondCatName "
+    "goodsFirstCatId goodsFirstCatName shopCatId1 shopCatName1 shopCatId2 shopCatName2 "
+    "brandId goodsDesc goodsStatus saleNum saleTime visitNum appraiseNum isSpec gallery "
+    "goodsSeoKeywords illegalRemarks dataFlag createTime isFreeShipping "
+    "goodsSerachKeywords modifyTime cityId cityName regionId regionName").split()
+
+_GOODS_LOOKED_UP = {
+    "goodsId": "key",
+    "shopName": _get("shopName", "simg"),
+    "goodsThirdCatId": "CASE WHEN c3img IS NOT NULL THEN CAST(catId AS INTEGER) END",
+    "goodsThirdCatName": _get("catName", "c3img"),
+    "goodsSecondCatId": "CASE WHEN c2img IS NOT NULL THEN CAST(c2key AS INTEGER) END",
+    "goodsSecondCatName": _get("catName", "c2img"),
+    "goodsFirstCatId": "CASE WHEN c1img IS NOT NULL THEN CAST(c1key AS INTEGER) END",
+    "goodsFirstCatName": _get("catName", "c1img"),
+    "shopCatName1": _get("catName", "sc1img"),
+    "shopCatName2": _get("catName", "sc2img"),
+    "cityId": "CASE WHEN cimg IS NOT NULL THEN CAST(areaId AS INTEGER) END",
+    "cityName": _get("orgName", "cimg"),
+    "regionId": "CASE WHEN rimg IS NOT NULL THEN CAST(rkey AS INTEGER) END",
+    "regionName": _get("orgName", "rimg"),
+}
+
+GOODS_WIDE_SQL = _RANKED + f""",
+gch AS (SELECT posn, key, image, {_int(_get('goodsCatId'))} AS catId, {_int(_get('shopId'))} AS shopId,
+               {_int(_get('shopCatId1'))} AS sc1, {_int(_get('shopCatId2'))} AS sc2
+        FROM ranked WHERE tableName = 'shop_goods' AND eventType IN ('insert', 'update', 'delete')),
+c3 AS (SELECT *, {_version('shop_goods_cats', 'o.catId')} AS c3img FROM gch o),
+c3b AS (SELECT *, {_int(_get('parentId', 'c3img'))} AS c2key FROM c3),
+c2 AS (SELECT *, {_version('shop_goods_cats', 'o.c2key')} AS c2img FROM c3b o),
+c2b AS (SELECT *, {_int(_get('parentId', 'c2img'))} AS c1key FROM c2),
+c1 AS (SELECT *, {_version('shop_goods_cats', 'o.c1key')} AS c1img FROM c2b o),
+s AS (SELECT *, {_version('shop_shops', 'o.shopId')} AS simg FROM c1 o),
+s2 AS (SELECT *, {_int(_get('areaId', 'simg'), 'INTEGER')} AS areaId FROM s),
+ci AS (SELECT *, {_version('shop_org', 'o.areaId')} AS cimg FROM s2 o),
+ci2 AS (SELECT *, {_int(_get('parentId', 'cimg'))} AS rkey FROM ci),
+r AS (SELECT *, {_version('shop_org', 'o.rkey')} AS rimg FROM ci2 o),
+sc AS (SELECT *, {_version('shop_shop_cats', 'o.sc1')} AS sc1img,
+              {_version('shop_shop_cats', 'o.sc2')} AS sc2img FROM r o)
+SELECT {", ".join(f"{_GOODS_LOOKED_UP.get(c, _get(c))} AS {c}" for c in _GOODS_COLUMNS)}
+FROM sc
+"""
+
+REFERENCE_SQL["goods_wide_stream"] = GOODS_WIDE_SQL
+
+CART_HOT_GOODS_SQL = f"""
+WITH msgs AS (SELECT DISTINCT ON (topic_offset) * FROM cart_log
+              WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+c AS (SELECT {_json_text('goodsId')} AS goodsId, {_json_int('count')} AS cnt,
+             {_MILLIS_TEXT.format(v=_json_text('addTime'))} AS addTime FROM msgs),
+per_goods AS (SELECT CAST(substr(addTime, 1, 10) AS DATE) AS day, goodsId, count(*) AS adds,
+                     CAST(coalesce(sum(cnt), 0) AS BIGINT) AS units
+              FROM c WHERE addTime IS NOT NULL AND goodsId IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(rank AS INTEGER) AS rank, goodsId, adds, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY adds DESC, goodsId) AS rank FROM per_goods)
+WHERE rank <= 10
+"""
+
+REVIEW_SCORES_SQL = "SELECT CAST(substr(createTime, 1, 10) AS DATE) AS day, goodsId, goodsName, shopId, " \
+    "count(*) AS reviews, avg(starScore) AS meanStars, " \
+    "count(*) FILTER (WHERE assetsViedoJSON IS NOT NULL AND assetsViedoJSON <> '' AND assetsViedoJSON <> '[]') AS withMedia " \
+    "FROM (" + REVIEWS_WIDE_SQL + ") WHERE createTime IS NOT NULL GROUP BY ALL"
+
+REFERENCE_SQL.update({"cart_hot_goods": CART_HOT_GOODS_SQL, "review_scores": REVIEW_SCORES_SQL})

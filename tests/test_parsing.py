@@ -99,3 +99,39 @@ def test_cart_json(spark):
     assert carts[1].goodsId == "100106" and carts[1]["count"] == 3 and carts[1].addTime == carts[0].addTime
     assert carts[2].addTime is None and carts[2]["count"] is None
     assert sorted(r.topic_offset for r in ev.message_rejects(parsed).collect()) == [3, 4]
+
+
+def _java_split(s: str, sep: str) -> list[str]:
+    """String.split semantics: trailing empty parts are dropped."""
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts if s else [""]
+
+
+def _rules(s: str):
+    ps = _java_split(s, "省")
+    if len(ps) >= 2:
+        both = (ps[0] + "省", ps[1])
+        return both + both
+    click = (s.split("市")[0] if "市" in s else s, s)
+    cs = _java_split(s, "市")
+    cart = (cs[0] + "市", cs[1]) if len(cs) >= 2 else ((cs[0] if cs else ""), "")
+    return click + cart
+
+
+def test_location_rules_match_plain_split(spark):
+    from hypothesis import given, settings, strategies as st
+    texts = []
+
+    @settings(max_examples=300, derandomize=True)
+    @given(st.text(alphabet="省市河南北京a ", max_size=8))
+    def collect(s):
+        texts.append(s)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    cp, cc = click_location(F.col("s"))
+    tp, tc = cart_location(F.col("s"))
+    for r in df.select("s", cp, cc, tp, tc).collect():
+        assert tuple(r)[1:] == _rules(r[0]), r[0]

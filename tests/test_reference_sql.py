@@ -60,6 +60,9 @@ JOBS = {
     "rack_alerts_stream": patterns.temperature_alerts,
     "message_alerts_stream": patterns.message_alerts,
     "conversion_funnel": dashboard.conversion_funnel,
+    "goods_wide_stream": details.goods_wide,
+    "cart_hot_goods": events.cart_hot_goods,
+    "review_scores": events.review_scores,
 }
 
 
