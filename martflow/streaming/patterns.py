@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.functions.text import text_to_int
 from martflow.operators import changes as ch
 from martflow.operators import patterns as pt
-from martflow.streaming.state import BatchOutput, VersionedTable
+from martflow.streaming.state import BatchOutput, BucketedTable, VersionedTable
 from martflow.streaming.warehouse import deduplicated_entries
 
 FLUSH = 1 << 40
@@ -73,8 +73,18 @@ class _PatternJob:
         self.schema = schema
         self.last_batch = -1
 
-    def tail(self, name: str, schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema)
+    def tail(self, name: str, schema: str) -> BucketedTable:
+        """Last rows per key, in hash buckets: a batch touches only the
+        buckets of the keys it releases."""
+        return BucketedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema, list(self.keys))
+
+    def tail_for(self, tail: BucketedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stored tails of the keys present in ``rows``."""
+        touched = {r[0] for r in rows.select(tail.bucket()).distinct().collect()}
+        return tail.read(before=batch_id, only=touched)
+
+    def keep_tail(self, tail: BucketedTable, released: DataFrame, batch_id: int, n: int) -> None:
+        tail.merge(released, batch_id, lambda rows: _last_rows(rows, self.keys, self.order_cols, n))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.last_batch = batch_id
@@ -120,11 +130,11 @@ class LoginFailureStreamJob(_PatternJob):
         return super().prepare(batch).filter(F.col("kind") == "login")
 
     def evaluate(self, released, batch_id):
-        prev_tail = self.logins.read(before=batch_id)
+        prev_tail = self.tail_for(self.logins, released, batch_id)
         rows = prev_tail.unionByName(released)
         found = _without(pt.consecutive_login_failures(rows, self.within_ms), prev_tail)
         self.out.write(found, batch_id)
-        self.logins.write(_last_rows(rows, self.keys, self.order_cols, 1), batch_id)
+        self.keep_tail(self.logins, released, batch_id, 1)
 
 
 class MessageAlertStreamJob(_PatternJob):
@@ -144,17 +154,18 @@ class MessageAlertStreamJob(_PatternJob):
             (F.col("kind") == "message") & F.col("msg").isNotNull() & (F.col("msg") != ""))
 
     def evaluate(self, released, batch_id):
-        kw_prev = self.keyword_tail.read(before=batch_id)
-        rp_prev = self.repeat_tail.read(before=batch_id)
-        kw_rows = kw_prev.unionByName(released.filter(F.col("msg") == self.word))
+        keyword_rows = released.filter(F.col("msg") == self.word)
+        kw_prev = self.tail_for(self.keyword_tail, keyword_rows, batch_id)
+        rp_prev = self.tail_for(self.repeat_tail, released, batch_id)
+        kw_rows = kw_prev.unionByName(keyword_rows)
         rp_rows = rp_prev.unionByName(released)
         keyword = _without(pt.keyword_bursts(kw_rows, self.word, self.n, self.within_ms), kw_prev)
         repeat = _without(pt.repeated_messages(rp_rows, self.n, self.within_ms), rp_prev)
         found = (keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
                  .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
         self.out.write(found, batch_id)
-        self.keyword_tail.write(_last_rows(kw_rows, self.keys, self.order_cols, self.n - 1), batch_id)
-        self.repeat_tail.write(_last_rows(rp_rows, self.keys, self.order_cols, self.n - 1), batch_id)
+        self.keep_tail(self.keyword_tail, keyword_rows, batch_id, self.n - 1)
+        self.keep_tail(self.repeat_tail, released, batch_id, self.n - 1)
 
 
 RACK_SCHEMA = ("event_seq bigint, rackID int, kind string, temperature double, "
@@ -179,17 +190,17 @@ class RackAlertStreamJob(_PatternJob):
                                   "rackID int, event_seq bigint, timestamp bigint")
 
     def evaluate(self, released, batch_id):
-        ev_prev = self.event_tail.read(before=batch_id)
-        w_prev = self.warning_tail.read(before=batch_id)
+        ev_prev = self.tail_for(self.event_tail, released, batch_id)
         ev_rows = ev_prev.unionByName(released)
         new_warnings = _without(pt.temperature_warnings(ev_rows, self.limit, self.warn_within),
                                 ev_prev).persist()
+        w_prev = self.tail_for(self.warning_tail, new_warnings, batch_id)
         w_rows = w_prev.unionByName(new_warnings)
         alerts = _without(pt.temperature_alerts(w_rows, self.alert_within), w_prev)
         self.warnings.write(new_warnings, batch_id)
         self.alerts.write(alerts, batch_id)
-        self.event_tail.write(_last_rows(ev_rows, self.keys, self.order_cols, 1), batch_id)
-        self.warning_tail.write(_last_rows(w_rows, self.keys, self.order_cols, 1), batch_id)
+        self.keep_tail(self.event_tail, released, batch_id, 1)
+        self.keep_tail(self.warning_tail, new_warnings, batch_id, 1)
         new_warnings.unpersist()
 
 
