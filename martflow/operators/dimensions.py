@@ -80,11 +80,24 @@ def load_dimension_snapshots(dimensions: DataFrame) -> DataFrame:
     return out
 
 
-def merge_snapshot(target: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Write-by-key merge that never removes keys already in the target."""
-    kept = target.join(loaded.select("tableName", "key"),
-                       ["tableName", "key"], "left_anti")
-    return kept.unionByName(loaded)
+SNAPSHOT_SCHEMA = "tableName string, key bigint, fields map<string,string>, loadId bigint"
+
+
+def write_snapshot(loaded: DataFrame, target_dir: str, load_id: int) -> DataFrame:
+    """Write loaded rows into the target by key; keys already in the target
+    and absent from this load are kept (a load never deletes).
+
+    The target is a bucketed table: a load rewrites only the buckets its
+    keys fall in.  Returns the target after the load.
+    """
+    from martflow.streaming.state import BucketedTable
+    target = BucketedTable(loaded.sparkSession, target_dir, SNAPSHOT_SCHEMA, ["tableName", "key"])
+    newest = lambda rows: (rows.groupBy("tableName", "key")
+                           .agg(F.max_by(F.struct("fields", "loadId"), F.col("loadId")).alias("_r"))
+                           .select("tableName", "key", "_r.fields", "_r.loadId"))
+    target.merge(loaded.select("tableName", "key", "fields", F.lit(load_id).cast("bigint").alias("loadId")),
+                 load_id, newest)
+    return target.read().drop("loadId")
 
 
 def dimension(dimensions: DataFrame, table: str) -> DataFrame:

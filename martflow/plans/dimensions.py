@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from martflow.operators import dimensions as dim
 from martflow.plans.changes import changes
 
-# Cut-off of the initial snapshot load: 2026-11-01 06:00 UTC, epoch ms.
-SNAPSHOT_CUTOFF_MS = 1793512800000
-
-
 def sync_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Live rows of the five dimensions after the whole change log."""
     return dim.sync_dimensions(changes(spark, root))
 
 
-def load_dimension_snapshots(spark: SparkSession, root: str,
-                             cutoff_ms: int = SNAPSHOT_CUTOFF_MS) -> DataFrame:
-    """Initial load: the dimensions as they stood at ``cutoff_ms``, projected."""
-    before = changes(spark, root).filter(F.col("executeTime") < cutoff_ms)
-    return dim.load_dimension_snapshots(dim.sync_dimensions(before))
+def load_dimension_snapshots(spark: SparkSession, source: DataFrame, target_dir: str,
+                             load_id: int = 1) -> DataFrame:
+    """Initial load: project each source dimension row to its snapshot
+    columns and write it by key into ``target_dir``, never deleting keys.
+
+    ``source`` has (tableName, key, columns), e.g. live dimension rows or
+    rows read with ``sources.jdbc.read_dimension_source`` (as ``fields``).
+    """
+    rows = source if "fields" in source.columns else dim.load_dimension_snapshots(source)
+    return dim.write_snapshot(rows, target_dir, load_id)
 
 
 def category_levels(spark: SparkSession, root: str) -> DataFrame:

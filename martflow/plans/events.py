@@ -83,8 +83,11 @@ def cart_events(spark, root):
     return ev.cart_events(ev.parse_messages(read_table(spark, root, "cart_log"), ev.CART_JSON))
 
 
-def filtered_counts_by_city(spark, root, excluded: str = EXCLUDED_CITY):
-    events = clicks_wide(spark, root).select("city", F.lit(1).cast("bigint").alias("count"))
+def filtered_counts_by_city(spark, events: DataFrame, excluded: str = EXCLUDED_CITY):
+    """Per city, ``count`` summed over rows outside the excluded city.
+
+    ``events`` has (city, count), e.g. one row per click with count 1.
+    """
     return ck.filtered_counts_by_city(events, excluded)
 
 

@@ -584,10 +584,6 @@ SELECT d.day, coalesce(p.pv, 0) AS pv, coalesce(p.uv, 0) AS uv, coalesce(p.ips,
 FROM days d LEFT JOIN per_day p ON d.day = p.day
 """
 
-FILTERED_COUNTS_BY_CITY_SQL = CLICKS_CTE + """
-SELECT city, CAST(sum(CASE WHEN city <> '北京市' THEN 1 END) AS BIGINT) AS filtered FROM clicks GROUP BY city
-"""
-
 LOCATE_ADDRESSES_SQL = CLICKS_CTE.replace("WITH lines AS", "WITH cart_ips AS (\n"
     "  SELECT DISTINCT json_extract_string(value, '$.ip') AS ip FROM cart_log\n"
     "  WHERE json_valid(value) AND json_type(value) = 'OBJECT'),\nlines AS") + """,
@@ -637,7 +633,6 @@ REFERENCE_SQL.update({
     "clicks_wide_stream": CLICKS_WIDE_SQL,
     "daily_traffic": DAILY_TRAFFIC_SQL,
     "daily_traffic_stream": DAILY_TRAFFIC_SQL,
-    "filtered_counts_by_city": FILTERED_COUNTS_BY_CITY_SQL,
     "locate_addresses": LOCATE_ADDRESSES_SQL,
     "backfill_order_lines": BACKFILL_ORDER_LINES_SQL,
     "category_ancestry": CATEGORY_ANCESTRY_SQL,

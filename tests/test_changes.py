@@ -84,3 +84,21 @@ def test_envelope_round_trip(spark):
     corrupt = spark.createDataFrame([(bytes([10, 200, 1]),)], "value binary")
     bad = env.decode_changes(corrupt).collect()[0]
     assert not bad.decoded and bad.logfilename is None and bad.columns is None
+
+
+def test_snapshot_load_never_deletes(spark, tmp_path):
+    first = spark.createDataFrame([("shop_org", 1, {"orgName": "a"}), ("shop_org", 2, {"orgName": "b"})],
+                                  "tableName string, key bigint, fields map<string,string>")
+    second = spark.createDataFrame([("shop_org", 2, {"orgName": "b2"}), ("shop_org", 3, {"orgName": "c"})],
+                                   "tableName string, key bigint, fields map<string,string>")
+    target = str(tmp_path / "target")
+    dim.write_snapshot(first, target, 1)
+    out = {r.key: r.fields["orgName"] for r in dim.write_snapshot(second, target, 2).collect()}
+    assert out == {1: "a", 2: "b2", 3: "c"}
+
+
+def test_filtered_counts_keeps_excluded_and_null_city(spark):
+    from martflow.operators.clicks import filtered_counts_by_city
+    ev = spark.createDataFrame([("北京市", 1), ("上海市", 1), ("上海市", 2), (None, 1)], "city string, count bigint")
+    got = {r.city: r.filtered for r in filtered_counts_by_city(ev, "北京市").collect()}
+    assert got == {"北京市": None, "上海市": 3, None: None}

@@ -45,7 +45,6 @@ JOBS = {
     "clicks_wide_stream": events.clicks_wide,
     "daily_traffic": events.daily_traffic,
     "daily_traffic_stream": events.daily_traffic,
-    "filtered_counts_by_city": events.filtered_counts_by_city,
     "locate_addresses": events.locate_addresses,
     "backfill_order_lines": details.backfill_order_lines,
     "category_ancestry": dimensions.category_ancestry,
