@@ -66,6 +66,20 @@ class BatchOutput:
         return self.spark.read.schema(self.schema).parquet(*parts)
 
 
+class KafkaTopic:
+    """Publishes each micro-batch as JSON messages without a key (needs the
+    Kafka connector).  Kafka delivery is at least once; consumers dedupe by
+    the record's own key."""
+
+    def __init__(self, servers: str, topic: str):
+        self.servers, self.topic = servers, topic
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+         .write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+         .option("topic", self.topic).save())
+
+
 class VersionedTable:
     """State rewritten once per micro-batch into version folders."""
 
