@@ -15,11 +15,12 @@ def publish_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_change_envelopes(spark: SparkSession, messages: DataFrame, rejects_path: str) -> DataFrame:
-    """Decode change-topic messages; undecodable bytes go to ``rejects_path``.
+    """Decode change-topic messages; undecodable bytes go to ``rejects_path``
+    (a new folder).
 
     Returns one row per message; a corrupt message gives a row of nulls.
     """
     decoded = env.decode_changes(messages).persist()
-    decoded.filter(~F.col("decoded")).select("value").write.mode("overwrite").parquet(rejects_path)
+    decoded.filter(~F.col("decoded")).select("value").write.parquet(rejects_path)
     out = decoded.select(*env.CHANGE_COLUMNS)
     return out

@@ -133,10 +133,11 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 
 def write_change_topic(envelopes: DataFrame, path: str) -> None:
-    """Write envelopes as a topic folder; each log file's changes stay in
-    capture (log position) order within one output partition."""
+    """Write envelopes as a new topic folder (fails if ``path`` exists);
+    each log file's changes stay in capture (log position) order within one
+    output partition."""
     (envelopes.repartition("logfilename").sortWithinPartitions(*POSITION)
-     .select("value").write.mode("overwrite").parquet(path))
+     .select("value").write.parquet(path))
 
 
 # Executors may not have this package installed: ship the UDF code by value.

@@ -1,15 +1,22 @@
 """Per-micro-batch outputs and state tables.
 
-``BatchOutput`` keeps each micro-batch's output in its own folder, written
-with overwrite, so a re-run batch replaces its own output and nothing else.
-``VersionedTable`` holds state carried between micro-batches (dimension
-rows, pattern tails, detail rows): batch ``n`` reads the newest complete
-version before ``n`` and writes version ``n``.  Readers never see a version
-being written, and no path being read is overwritten.
+Every write goes to a new folder ``<prefix><batch>-<attempt>``; a folder
+counts once Spark has marked it complete (``_SUCCESS``).  A batch run again
+after a failure writes a fresh attempt and readers take one complete
+attempt per batch, so results are idempotent per batch id, nothing being
+read is ever overwritten, and no earlier file is deleted.
+
+``BatchOutput`` keeps each micro-batch's output (topics, quarantine).
+``VersionedTable`` holds small state carried between micro-batches: batch
+``n`` reads the newest complete version before ``n`` and writes version
+``n``.  ``BucketedTable`` holds keyed state in hash buckets and rewrites
+only the buckets a batch touches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,18 +29,27 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """(number, full path) of complete sub-folders named ``<prefix><number>``."""
+    """(batch, full path) of complete sub-folders ``<prefix><batch>-<attempt>``,
+    one attempt per batch."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
+    found = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(prefix):
             done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
             if fs.exists(done):
-                out.append((int(name[len(prefix):]), st.getPath().toString()))
-    return sorted(out)
+                n = int(name[len(prefix):].split("-", 1)[0])
+                path_text = st.getPath().toString()
+                if n not in found or path_text < found[n]:
+                    found[n] = path_text
+    return sorted(found.items())
+
+
+def _attempt(path: str, prefix: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing ``batch_id``."""
+    return f"{path}/{prefix}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 class BatchOutput:
@@ -47,14 +63,13 @@ class BatchOutput:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Publish a batch once: a batch already complete is not rewritten,
         so readers downstream never see the same batch twice."""
-        target = f"{self.path}/batch={batch_id:012d}"
         if any(n == batch_id for n, _ in _children(self.spark, self.path, "batch=")):
             return
+        target = _attempt(self.path, "batch=", batch_id)
         if self.fmt == "json":
-            df.select(F.to_json(F.struct(*df.columns)).alias("value")) \
-                .write.mode("overwrite").text(target)
+            df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(target)
         else:
-            df.write.mode("overwrite").parquet(target)
+            df.write.parquet(target)
 
     def read(self) -> DataFrame:
         parts = [p for _, p in _children(self.spark, self.path, "batch=")]
@@ -95,10 +110,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
     def write(self, df: DataFrame, batch_id: int, partition_by=None) -> None:
-        w = df.write.mode("overwrite")
+        w = df.write
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(f"{self.path}/v={batch_id:012d}")
+        w.parquet(_attempt(self.path, "v=", batch_id))
 
 
 def schema_of(df: DataFrame) -> StructType:
@@ -150,7 +165,6 @@ class BucketedTable:
             touched = {r[0] for r in updates.select("_bucket").distinct().collect()}
             old = self.read(before=batch_id, only=touched).withColumn("_bucket", self.bucket())
             merged = combine(old.unionByName(updates.select(*old.columns))).withColumn("_bucket", self.bucket())
-            (merged.write.mode("overwrite").partitionBy("_bucket")
-             .parquet(f"{self.path}/v={batch_id:012d}"))
+            merged.write.partitionBy("_bucket").parquet(_attempt(self.path, "v=", batch_id))
         finally:
             updates.unpersist()
