@@ -33,8 +33,9 @@ def _sorted_structs(df: DataFrame, order_col: str, fields) -> Column:
         lambda x: F.struct(*[x[f].alias(f) for f in fields]))
 
 
-def one_row(df: DataFrame, name: str, column: Column) -> DataFrame:
-    return df.agg(column.alias(name))
+def one_row(df: DataFrame, name: str, column: Column) -> Column:
+    """A panel folded into one value, read back as a scalar subquery."""
+    return df.agg(column.alias(name)).scalar().alias(name)
 
 
 def dashboard_snapshot(spark: SparkSession, as_of: str, panels: dict) -> DataFrame:
@@ -42,15 +43,18 @@ def dashboard_snapshot(spark: SparkSession, as_of: str, panels: dict) -> DataFra
 
     Every panel is already a small aggregate (at most a few dozen rows),
     so gathering each into one array is bounded whatever the input size.
+    Each panel becomes a scalar subquery: it runs once and its single value
+    is placed in the row, with no join between panels.
     """
-    traffic = panels["traffic"].agg(F.struct(
+    traffic = one_row(panels["traffic"], "traffic", F.struct(
         F.coalesce(F.sum("pv"), F.lit(0)).cast("bigint").alias("pv"),
         F.coalesce(F.sum("uv"), F.lit(0)).cast("bigint").alias("uv"),
-        F.coalesce(F.sum("ips"), F.lit(0)).cast("bigint").alias("ips")).alias("traffic"))
+        F.coalesce(F.sum("ips"), F.lit(0)).cast("bigint").alias("ips")))
     funnel = one_row(panels["funnel"], "funnel", _sorted_structs(panels["funnel"], "_o", ["stage", "count"]))
+    # Both are global aggregates: exactly one row each.
     order_counts = panels["orderCounts"].select(
-        F.struct("dayOrders", "weekOrders", "monthOrders").alias("orderCounts"))
-    sales = panels["sales"].select(F.struct("daySales", "monthSales").alias("sales"))
+        F.struct("dayOrders", "weekOrders", "monthOrders")).scalar().alias("orderCounts")
+    sales = panels["sales"].select(F.struct("daySales", "monthSales")).scalar().alias("sales")
     area_orders = one_row(panels["areaOrders"], "areaOrders",
                           _sorted_structs(panels["areaOrders"], "areaId", ["areaId", "areaName", "orders"]))
     hourly = one_row(panels["hourlySales"], "hourlySales",
@@ -66,8 +70,6 @@ def dashboard_snapshot(spark: SparkSession, as_of: str, panels: dict) -> DataFra
     top_orders = one_row(panels["topOrders"], "topOrders",
                          _sorted_structs(panels["topOrders"], "rank",
                                          ["rank", "areaId", "areaName", "orders", "share"]))
-    out = spark.range(1).select(F.to_timestamp(F.lit(as_of)).alias("asOf"))
-    for part in (traffic, funnel, order_counts, sales, area_orders, hourly, week_sales,
-                 week_orders, top_sales, top_orders):
-        out = out.crossJoin(part)
-    return out
+    return spark.range(1).select(
+        F.to_timestamp(F.lit(as_of)).alias("asOf"), traffic, funnel, order_counts, sales,
+        area_orders, hourly, week_sales, week_orders, top_sales, top_orders)

@@ -49,10 +49,9 @@ def orders_payment_timeout(spark, root, as_of_ms=None, within_ms=PAYMENT_WINDOW_
     """
     starts = payment_starts(spark, root, within_ms)
     if as_of_ms is None:
-        wm = changes(spark, root).agg(
-            (F.max("executeTime") - allowed_disorder_ms).alias("_wm"))
-        starts = starts.crossJoin(wm)
-        limit = F.col("_wm")
+        # One global maximum, evaluated once as a scalar subquery.
+        limit = changes(spark, root).agg(
+            F.max("executeTime") - allowed_disorder_ms).scalar()
     else:
         limit = F.lit(as_of_ms)
     deadline = F.col("startTime") + within_ms
