@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.text import text_to_long
+from martflow.session import use_last_win_maps
 
 TRANSACTION_MARKERS = ("TRANSACTIONBEGIN", "TRANSACTIONEND")
 
@@ -48,13 +49,11 @@ def position() -> Column:
 
 
 def _image_to_map(image: Column) -> Column:
-    """name/value pairs -> map; on a repeated name the later pair wins."""
-    named = F.filter(image, lambda e: e["name"].isNotNull())
-    rev = F.reverse(named)
-    names = F.transform(rev, lambda e: e["name"])
-    first_of_name = F.filter(
-        rev, lambda e, i: F.array_position(names, e["name"]) == i + 1)
-    return F.map_from_entries(F.reverse(first_of_name))
+    """name/value pairs -> map; on a repeated name the later pair wins.
+
+    Needs the session's ``LAST_WIN`` map key policy (``use_last_win_maps``).
+    """
+    return F.map_from_entries(F.filter(image, lambda e: e["name"].isNotNull()))
 
 
 def normalize_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -64,10 +63,17 @@ def normalize_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     offset) count once.  An entry without rows still gives one change with
     an empty image.  Streams dedupe with bounded state before this step and
     pass ``dedupe=False``.
+
+    A replayed entry is a whole copy of the first, so dropping equal rows
+    drops the replays.  Every column is then a grouping key, which lets the
+    optimizer move later table and event filters below the dedupe shuffle
+    and into the scan: a job on order changes shuffles only those.
     """
+    use_last_win_maps(entries.sparkSession)
     data = entries.filter(~F.col("entryType").isin(*TRANSACTION_MARKERS))
     if dedupe:
-        data = data.dropDuplicates(["logfileName", "logfileOffset"])
+        data = data.select("logfileName", "logfileOffset", "executeTime", "schemaName",
+                           "tableName", "eventType", "rows").distinct()
     exploded = data.select(
         F.col("logfileName").alias("logfilename"),
         F.col("logfileOffset").alias("logfileoffset"),

@@ -35,6 +35,13 @@ def test_normalize_multi_row_markers_and_replays(spark):
     assert out[4].columns["catName"] == "y"
 
 
+def test_repeated_name_on_a_session_with_the_default_map_policy(spark):
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "EXCEPTION")
+    rows = [([], [("catId", "2"), (None, "n"), ("catName", "x"), ("catName", "y")])]
+    out = ch.normalize_changes(spark.createDataFrame([entry(10, "shop_goods_cats", "INSERT", rows)], ENTRY))
+    assert out.collect()[0].columns == {"catId": "2", "catName": "y"}
+
+
 def test_sync_update_delete_reinsert_and_absent_delete(spark):
     g = lambda gid, name: image(goodsId=gid, goodsName=name)
     entries = [entry(10, "shop_goods", "INSERT", [([], g("1", "a")), ([], g("2", "b"))]),
