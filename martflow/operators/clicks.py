@@ -42,26 +42,49 @@ def url_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+# Joins the captured groups of one match; a line holding it takes the slow path.
+_GROUP_SEPARATOR = "\u0001"
+
+
+def regex_groups(line: Column, pattern: str, n: int, matched: Column) -> Column:
+    """Groups 1..n of ``pattern`` in ``line`` as an array, from one match.
+
+    ``regexp_replace`` writes every group, joined by a separator, and
+    ``split`` reads them back: one regex pass instead of one per group.
+    Lines that contain the separator fall back to ``regexp_extract`` per
+    group, so the result is exact for any text.  Null unless ``matched``.
+    """
+    joined = F.regexp_replace(line, pattern, _GROUP_SEPARATOR.join(f"${i}" for i in range(1, n + 1)))
+    one_pass = F.split(joined, _GROUP_SEPARATOR)
+    per_group = F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, n + 1)])
+    return (F.when(matched & (F.instr(line, _GROUP_SEPARATOR) == 0), one_pass)
+            .when(matched, per_group))
+
+
 def parse_access_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Split lines into fields; ``_ok`` marks lines that parse fully.
 
     Copies share a topic_offset and count once (streams dedupe with bounded
-    state beforehand and pass ``dedupe=False``).
+    state beforehand and pass ``dedupe=False``).  Each line is matched
+    three times in all: the pattern test, the long-form test and one pass
+    that captures every field.
     """
     lines = log.dropDuplicates(["topic_offset"]) if dedupe else log
     line = F.col("line")
-    matched = line.rlike(ACCESS_LOG_PATTERN)
-    cols = {}
-    for i, name in enumerate(FIELDS, start=1):
-        cols[name] = F.when(matched, F.regexp_extract(line, ACCESS_LOG_PATTERN, i))
-    is_long = line.rlike(ACCESS_LOG_LONG_PATTERN)
-    cols["cookie"] = F.when(is_long, cols["cookie"])
-    cols["address"] = F.when(is_long, cols["address"])
-    parsed = lines.select("topic_offset", "arrival_time", "line",
-                          *[c.alias(n) for n, c in cols.items()])
+    staged = lines.select(
+        "topic_offset", "arrival_time", "line",
+        line.rlike(ACCESS_LOG_LONG_PATTERN).alias("_long"),
+        regex_groups(line, ACCESS_LOG_PATTERN, len(FIELDS), line.rlike(ACCESS_LOG_PATTERN)).alias("_g"))
+    cols = {name: F.col("_g")[i] for i, name in enumerate(FIELDS)}
+    cols["cookie"] = F.when(F.col("_long"), cols["cookie"])
+    cols["address"] = F.when(F.col("_long"), cols["address"])
+    parsed = staged.select("topic_offset", "arrival_time", "line",
+                           *[c.alias(n) for n, c in cols.items()],
+                           F.col("_g").isNotNull().alias("_matched"))
     ts = F.try_to_timestamp(F.col("time"), F.lit(LOG_TIME_FORMAT))
     return (parsed.withColumn("_ts", ts)
-            .withColumn("_ok", F.coalesce(matched & F.col("_ts").isNotNull(), F.lit(False))))
+            .withColumn("_ok", F.coalesce(F.col("_matched") & F.col("_ts").isNotNull(), F.lit(False)))
+            .drop("_matched"))
 
 
 def click_rejects(parsed: DataFrame) -> DataFrame:

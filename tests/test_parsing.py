@@ -37,6 +37,33 @@ def test_access_log_sample(spark):
     assert ck.click_rejects(parsed).count() == 2
 
 
+def test_one_pass_fields_equal_per_field_extraction(spark):
+    # Made-up lines: one holds the group separator inside the agent, one
+    # has an empty quoted cookie, one has a dollar sign and a backslash.
+    odd = [SAMPLE.replace("Macintosh", "Mac\u0001intosh"),
+           LONG.replace('"sid=1; a=b"', '""'),
+           SAMPLE.replace("/images/my.jpg", "/a$1\\b"),
+           "", "u [x] \"GET / HTTP/1.1\" 200 1 \"r\" \"a\""]
+    parsed = ck.parse_access_log(_log(spark, [SAMPLE, LONG] + odd))
+    line = F.col("line")
+    matched = line.rlike(ck.ACCESS_LOG_PATTERN)
+    long = line.rlike(ck.ACCESS_LOG_LONG_PATTERN)
+    want = {}
+    for r in _log(spark, [SAMPLE, LONG] + odd).select(
+            "topic_offset", matched.alias("m"), long.alias("l"),
+            *[F.regexp_extract(line, ck.ACCESS_LOG_PATTERN, i).alias(n)
+              for i, n in enumerate(ck.FIELDS, start=1)]).collect():
+        fields = [r[n] if r.m else None for n in ck.FIELDS]
+        if not r.l:
+            fields[-2:] = [None, None]
+        want[r.topic_offset] = tuple(fields)
+    got = {r.topic_offset: tuple(r[n] for n in ck.FIELDS) for r in parsed.collect()}
+    assert got == want
+    assert got[2][ck.FIELDS.index("userAgent")] == "Mac\u0001intosh; Intel Mac OS X".join(["Mozilla/5.0 (", ")"])
+    assert got[3][ck.FIELDS.index("cookie")] == ""
+    assert got[4][ck.FIELDS.index("requestUrl")] == "/a$1\\b"
+
+
 def test_request_details_and_params(spark):
     parsed = ck.parse_access_log(_log(spark, [SAMPLE, LONG]))
     details = {r.topic_offset: r for r in ck.request_details(parsed).collect()}
