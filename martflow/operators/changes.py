@@ -137,24 +137,35 @@ def route(changes: DataFrame, tables, events=None) -> DataFrame:
     return out
 
 
-def with_prior_max_time(changes: DataFrame,
-                        block_bits: int = 22, initial_max=None) -> DataFrame:
+def with_prior_max_time(changes: DataFrame, block_bits: int = 22, group_bits: int = 10,
+                        initial_max=None) -> DataFrame:
     """Add ``priorMax``: greatest executeTime at earlier log positions.
 
     A single window over the whole log would run in one task.  Instead the
-    log is cut into blocks of ``2**block_bits`` offsets per file: a grouped
-    max per block, a running max over the (small) block table, and a
-    running max inside each block, which runs in parallel across blocks.
+    log is cut into blocks of ``2**block_bits`` offsets per file, and blocks
+    into groups of ``2**group_bits``: a grouped max per block and per group,
+    a running max over the group table (the only ordered pass over the
+    whole log, ``2**group_bits`` times smaller than the block table), a
+    running max over the blocks of each group, and a running max inside
+    each block.  The last two run in parallel across groups and blocks.
     """
     block = F.col("logfileoffset").bitwiseAND(F.lit(-(1 << block_bits)))
+    group = F.col("_block").bitwiseAND(F.lit(-(1 << (block_bits + group_bits))))
     with_block = changes.withColumn("_block", block)
     block_max = (with_block.groupBy("logfilename", "_block")
-                 .agg(F.max("executeTime").alias("_bmax")))
-    prefix = block_max.withColumn(
-        "_before", F.max("_bmax").over(
-            Window.orderBy("logfilename", "_block")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    ).select("logfilename", "_block", "_before")
+                 .agg(F.max("executeTime").alias("_bmax"))
+                 .withColumn("_group", group))
+    group_before = (block_max.groupBy("logfilename", "_group")
+                    .agg(F.max("_bmax").alias("_gmax"))
+                    .withColumn("_gbefore", F.max("_gmax").over(
+                        Window.orderBy("logfilename", "_group")
+                        .rowsBetween(Window.unboundedPreceding, -1)))
+                    .select("logfilename", "_group", "_gbefore"))
+    in_group = Window.partitionBy("logfilename", "_group").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = (block_max.withColumn("_ibefore", F.max("_bmax").over(in_group))
+              .join(group_before, ["logfilename", "_group"], "left")
+              .select("logfilename", "_block", F.greatest("_ibefore", "_gbefore").alias("_before")))
     inside = Window.partitionBy("logfilename", "_block").orderBy(
         "logfileoffset", "rowIndex").rowsBetween(Window.unboundedPreceding, -1)
     return (with_block

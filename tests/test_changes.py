@@ -80,6 +80,20 @@ def test_late_changes_against_running_max(spark):
     assert ch.drop_late(changes).count() == len(times) - 2
 
 
+def test_prior_max_is_the_same_for_any_block_and_group_size(spark, sf001):
+    changes = ch.normalize_changes(spark.read.parquet(f"{sf001}/binlog_entries.parquet"))
+    rows = sorted((r.logfileoffset, r.rowIndex, r.executeTime) for r in
+                  changes.select("logfileoffset", "rowIndex", "executeTime").collect())
+    running, want = None, {}
+    for offset, index, t in rows:
+        want[(offset, index)] = running
+        running = t if running is None else max(running, t)
+    for block_bits, group_bits in [(40, 10), (10, 2), (4, 1)]:
+        got = {(r.logfileoffset, r.rowIndex): r.priorMax for r in
+               ch.with_prior_max_time(changes, block_bits, group_bits).collect()}
+        assert got == want
+
+
 def test_envelope_round_trip(spark):
     entries = [entry(10, "shop_goods", "INSERT", [([], [("goodsId", "1"), ("goodsName", None)])]),
                entry(20, None, "UPDATE", [([], image(a="x"))])]
