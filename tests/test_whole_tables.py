@@ -118,3 +118,59 @@ def test_scan_order_detail_is_the_first_detail_rows_as_text(spark, sf001):
                 assert float(text) == pytest.approx(value)
             else:
                 assert text == str(value)
+
+
+def _form_decode(text):
+    """Form decoding ('+' is a space); None for a broken escape, "?" when
+    the bytes are not UTF-8 (those values are not compared)."""
+    out, i = bytearray(), 0
+    while i < len(text):
+        c = text[i]
+        if c == "%":
+            pair = text[i + 1:i + 3]
+            if len(pair) < 2 or any(ch not in "0123456789abcdefABCDEF" for ch in pair):
+                return None
+            out.append(int(pair, 16))
+            i += 3
+        else:
+            out.extend(b" " if c == "+" else c.encode("utf-8"))
+            i += 1
+    try:
+        return out.decode("utf-8")
+    except UnicodeDecodeError:
+        return "?"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_details_and_params_equal_brute_force(spark, folder):
+    import re
+
+    from martflow.operators import clicks as ck
+    root = _folder(folder)
+    pattern = re.compile(ck.ACCESS_LOG_PATTERN, re.ASCII)
+    seen, want_paths, want_params = set(), {}, set()
+    for r in pq.read_table(os.path.join(root, "access_log.parquet")).to_pylist():
+        if r["topic_offset"] in seen or r["line"] is None:
+            continue
+        seen.add(r["topic_offset"])
+        m = pattern.search(r["line"])
+        if m is None:
+            continue
+        url = m.group(6)
+        path, _, query = url.partition("?")
+        want_paths[r["topic_offset"]] = (path, query if "?" in url else None)
+        for i, piece in enumerate([p for p in query.split("&") if p != ""], start=1):
+            name, _, value = piece.partition("=")
+            want_params.add((r["topic_offset"], i, _form_decode(name), _form_decode(value)))
+    details = {r.topic_offset: (r.path, r.queryString)
+               for r in events.click_request_details(spark, root).collect()}
+    # Lines whose time does not parse are not clicks; every other line is.
+    assert details.keys() <= want_paths.keys()
+    assert len(details) > 0.9 * len(want_paths)
+    assert all(details[k] == want_paths[k] for k in details)
+    got = {(r.topic_offset, r.position, r.name, r.value)
+           for r in events.click_query_params(spark, root).collect()}
+    want = {w for w in want_params if w[0] in details}
+    assert len(got) == len(want)
+    odd = lambda t: "?" in (t[2] or "", t[3] or "")
+    assert {g for g in got if not odd(g)} - want == set()
