@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martflow.operators import dimensions as dim
 from martflow.plans.changes import changes
 
+
 def sync_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Live rows of the five dimensions after the whole change log."""
     return dim.sync_dimensions(changes(spark, root))
