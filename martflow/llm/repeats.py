@@ -15,7 +15,7 @@ bucket one entry for each batch, not one for each document.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -164,15 +164,14 @@ def repeated(documents: DataFrame, find: Callable[[dict], tuple[np.ndarray, np.n
             .groupBy("bucket").applyInPandas(meet, PLACES))
 
 
-def with_places(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """Documents with all their places as one binary column, null where there are none."""
-    joined = places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    return documents.join(joined, "doc_id", "left")
+def with_places(documents: DataFrame, places: DataFrame, name: str = "places") -> DataFrame:
+    """Documents with all their places as one more column, null where there are none."""
+    return documents.join(places.groupBy("doc_id").agg(F.collect_list("places").alias(name)), "doc_id", "left")
 
 
-def unpacked(places: list[bytes] | None) -> np.ndarray:
+def unpacked(places: Iterable[bytes]) -> np.ndarray:
     """Places of one document in order, each once."""
-    return np.unique(np.frombuffer(b"".join(places or []), "<u4")).astype(np.int64)
+    return np.unique(np.frombuffer(b"".join(places), "<u4")).astype(np.int64)
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
