@@ -111,11 +111,20 @@ def click_records(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
 def click_activity(parsed: DataFrame) -> DataFrame:
     """Visitor, address and time of every parsed click, without location.
 
+    Copies of a line are dropped here, where only four short fields are left
+    to compare, so ``parsed`` need not be free of them.
     Each parsed line is exactly one click record (ranges do not overlap),
     so counts over clicks can skip the range lookup.
     """
     return parsed.filter(F.col("_ok")).select(
-        "topic_offset", "uid", "ip", F.unix_millis("_ts").alias("timestamp"))
+        "topic_offset", "uid", "ip", F.unix_millis("_ts").alias("timestamp")).distinct()
+
+
+def traffic_by_hour(clicks: DataFrame, crawlers: DataFrame) -> DataFrame:
+    """Page views and distinct visitors per UTC hour, without crawlers."""
+    people = clicks.join(crawlers.select("uid"), "uid", "left_anti")
+    hour = F.date_trunc("hour", F.timestamp_millis("timestamp"))
+    return people.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("uid").alias("uv"))
 
 
 def request_details(parsed: DataFrame) -> DataFrame:

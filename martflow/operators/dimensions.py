@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import checkpoint_root
 from martflow.operators.changes import (DIMENSION_KEYS, POSITION, ROW_EVENTS,
                                         accepted_changes, position)
 from martflow.functions.text import text_to_double, text_to_int, text_to_long
@@ -196,6 +197,7 @@ def category_ancestry(cats: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     when the next parent is already on its chain (``cycle``).  Every few
     steps the frontier is checkpointed to keep the plan short.
     """
+    checkpoint_root(cats.sparkSession)
     links = cats.select(F.col("catId").alias("_node"),
                         F.col("parentId").alias("_next")).cache()
     walk = (cats.select("catId", F.col("catId").alias("_node"),

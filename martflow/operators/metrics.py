@@ -24,7 +24,7 @@ WEEKDAY_LABELS = ("周日", "周一", "周二", "周三", "周四", "周五", "
 def order_rollup(facts: DataFrame) -> DataFrame:
     """Order count and summed totalMoney per minute, area and status."""
     t = F.date_trunc("minute", parse_utc_time(F.col("createTime")))
-    money = F.col("totalMoney").cast("decimal(18,2)")
+    money = F.col("totalMoney").try_cast("decimal(18,2)")  # null if too large for any real order
     return (facts.withColumn("__time", t).filter(F.col("__time").isNotNull())
             .groupBy("__time", "areaId", "orderStatus")
             .agg(F.count(F.lit(1)).alias("count"),
@@ -107,7 +107,7 @@ def orders_by_area(rollup: DataFrame, areas: DataFrame, as_of) -> DataFrame:
     per_area = (rollup.filter(trailing(as_of, "1 DAY"))
                 .groupBy("areaId").agg(F.sum("count").cast("bigint").alias("orders")))
     names = areas.select(F.col("id").alias("_id"), F.col("name").alias("areaName"))
-    return (per_area.join(F.broadcast(names),
+    return (per_area.join(names,
                           per_area["areaId"].cast("bigint") == F.col("_id"))
             .select("areaId", "areaName", "orders"))
 
@@ -193,7 +193,7 @@ def top_areas_by_sales(rollup: DataFrame, areas: DataFrame, as_of, k: int = 4) -
                 .agg(F.sum("totalMoney").cast(MONEY).alias("sales")))
     ranked = _rank_first(per_area, "sales", k)
     names = areas.select(F.col("id").alias("_id"), F.col("name").alias("areaName"))
-    return (ranked.join(F.broadcast(names), F.col("areaId").cast("bigint") == F.col("_id"))
+    return (ranked.join(names, F.col("areaId").cast("bigint") == F.col("_id"))
             .select("rank", "areaId", "areaName", "sales"))
 
 
@@ -203,7 +203,7 @@ def top_areas_by_orders(rollup: DataFrame, areas: DataFrame, as_of, k: int = 8)
                 .agg(F.sum("count").cast("bigint").alias("orders")))
     ranked = _rank_first(per_area, "orders", k)
     names = areas.select(F.col("id").alias("_id"), F.col("name").alias("areaName"))
-    named = ranked.join(F.broadcast(names), F.col("areaId").cast("bigint") == F.col("_id"))
+    named = ranked.join(names, F.col("areaId").cast("bigint") == F.col("_id"))
     total = F.sum("orders").over(Window.partitionBy())
     return named.select("rank", "areaId", "areaName", "orders",
                         (F.col("orders") / total).cast("double").alias("share"))

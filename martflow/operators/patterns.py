@@ -82,11 +82,18 @@ def temperature_alerts(warnings: DataFrame, within_ms: int = 20_000,
     return seq.filter(hit).select("rackID", "event_seq", "timestamp")
 
 
-def payment_starts(events: DataFrame, within_ms: int = 900_000) -> DataFrame:
-    """Every unpaid image (status -2) with the time of its first payment, if
-    that payment is within ``within_ms``.
+#: An order image with this status waits for payment, one with the other has been paid.
+UNPAID, PAID = -2, 0
 
-    ``events`` has orderId, orderStatus, executeTime and the log position.
+
+def payment_starts(events: DataFrame, within_ms: int = 900_000, key: str = "orderId",
+                   starts: Column | None = None, pays: Column | None = None) -> DataFrame:
+    """Every start event with the time of the next payment under the same
+    ``key``, if that payment is within ``within_ms``.
+
+    ``events`` has the key, executeTime, the log position and what the
+    conditions ``starts`` and ``pays`` read: orderStatus, unless others than
+    unpaid and paid images are to count.
     Only a payment less than ``within_ms`` after a start matters, so events
     are cut into blocks of ``within_ms``: the next payment inside the
     start's block comes from a reverse running min over (order, block),
@@ -94,20 +101,21 @@ def payment_starts(events: DataFrame, within_ms: int = 900_000) -> DataFrame:
     """
     pos = ["executeTime", "logfilename", "logfileoffset", "rowIndex"]
     ev = events.withColumn("_blk", F.floor(F.col("executeTime") / F.lit(within_ms)))
-    paid_ts = F.when(F.col("orderStatus") == 0, F.col("executeTime"))
-    later = (Window.partitionBy("orderId", "_blk")
+    is_start = F.col("orderStatus") == UNPAID if starts is None else starts
+    is_pay = F.col("orderStatus") == PAID if pays is None else pays
+    paid_ts = F.when(is_pay, F.col("executeTime"))
+    later = (Window.partitionBy(key, "_blk")
              .orderBy(*[F.col(c).desc() for c in pos])
              .rowsBetween(Window.unboundedPreceding, -1))
     ev = ev.withColumn("_nextPaid", F.min(paid_ts).over(later))
-    first_paid = (ev.filter(F.col("orderStatus") == 0)
-                  .groupBy("orderId", (F.col("_blk") - 1).alias("_blk"))
+    first_paid = (ev.filter(is_pay)
+                  .groupBy(key, (F.col("_blk") - 1).alias("_blk"))
                   .agg(F.min("executeTime").alias("_nextBlockPaid")))
-    starts = ev.filter(F.col("orderStatus") == -2)
-    joined = starts.join(first_paid, ["orderId", "_blk"], "left")
+    joined = ev.filter(is_start).join(first_paid, [key, "_blk"], "left")
     paid = F.coalesce(F.col("_nextPaid"), F.col("_nextBlockPaid"))
     in_time = paid.isNotNull() & (paid - F.col("executeTime") < within_ms)
     return joined.select(
-        "orderId", "logfilename", "logfileoffset", "rowIndex",
+        *dict.fromkeys([key, "orderId"]), "logfilename", "logfileoffset", "rowIndex",
         F.col("executeTime").alias("startTime"),
         F.when(in_time, paid).alias("paidTime"))
 
@@ -118,5 +126,4 @@ def payment_outcomes(starts: DataFrame, as_of_ms: int,
     outcome = (F.when(F.col("paidTime").isNotNull(), F.lit("paid"))
                .when(deadline <= as_of_ms, F.lit("timed_out"))
                .otherwise(F.lit("pending")))
-    return starts.select("orderId", "logfilename", "logfileoffset", "rowIndex",
-                         "startTime", outcome.alias("outcome"))
+    return starts.drop("paidTime").withColumn("outcome", outcome)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import changes as ch
-from martflow.session import use_utc
+from martflow.session import scratch_dir, use_utc
 from martflow.sources.tables import read_table
 
 
@@ -26,6 +26,13 @@ def late_changes(spark: SparkSession, root: str,
     return ch.late_changes(changes(spark, root), allowed_disorder_ms)
 
 
-def change_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Shop-table changes with a missing or non-integer key."""
-    return ch.change_rejects(changes(spark, root))
+def change_rejects(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Write shop-table changes with a missing or non-integer key to a
+    quarantine table, and return them.
+
+    ``quarantine`` is a new folder; by default one below the checkpoint folder.
+    """
+    quarantine = quarantine or f"{scratch_dir(spark, 'change_rejects')}/rejects"
+    rejects = ch.change_rejects(changes(spark, root))
+    rejects.write.parquet(quarantine)
+    return spark.read.schema(rejects.schema).parquet(quarantine)

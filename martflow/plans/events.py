@@ -18,9 +18,9 @@ DEFAULT_PLACE = "郑州"
 EXCLUDED_CITY = "北京市"
 
 
-def parsed_clicks(spark: SparkSession, root: str) -> DataFrame:
+def parsed_clicks(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
     use_utc(spark)
-    return ck.parse_access_log(read_table(spark, root, "access_log"))
+    return ck.parse_access_log(read_table(spark, root, "access_log"), dedupe)
 
 
 def clicks_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def click_query_params(spark: SparkSession, root: str) -> DataFrame:
 
 def locate_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Location of every distinct client address of clicks and carts."""
-    parsed = parsed_clicks(spark, root)
+    parsed = parsed_clicks(spark, root, dedupe=False)
     click_ips = parsed.filter(F.col("line").rlike(ck.ACCESS_LOG_PATTERN)).select("ip")
     carts = ev.parse_messages(read_table(spark, root, "cart_log"), ev.CART_JSON)
     cart_ips = carts.filter("_ok").select(F.col("_j.ip").alias("ip"))
@@ -66,7 +66,12 @@ def split_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def click_activity(spark, root):
     """Visitor, address and time per click (no location lookup needed)."""
-    return ck.click_activity(parsed_clicks(spark, root))
+    return ck.click_activity(parsed_clicks(spark, root, dedupe=False))
+
+
+def traffic_by_hour(spark, root):
+    """Hourly page views and visitors, leaving out known crawlers."""
+    return ck.traffic_by_hour(click_activity(spark, root), read_table(spark, root, "crawler_visitors"))
 
 
 def daily_traffic(spark, root):

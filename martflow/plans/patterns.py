@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.text import text_to_int
+from martflow.functions.text import text_to_int, text_to_long
 from martflow.operators import patterns as pt
 from martflow.operators.changes import accepted_changes, drop_late, route
 from martflow.plans.changes import changes
@@ -17,12 +17,18 @@ OUTCOMES_AS_OF_MS = 1796083200000
 
 
 def order_events(spark: SparkSession, root: str) -> DataFrame:
-    """Order changes of any event type, minus rejects and late changes."""
-    ch = drop_late(changes(spark, root))
-    orders = route(accepted_changes(ch), "shop_orders")
+    """Order changes of any event type, minus rejects and late changes.
+
+    Lateness depends on the times of all changes, but only three fields of
+    orders travel with them.
+    """
+    needed = F.map_filter("columns", lambda name, _: name.isin("orderId", "orderStatus", "userId"))
+    slim = changes(spark, root).withColumn("columns", F.when(F.col("tableName") == "shop_orders", needed))
+    orders = route(accepted_changes(drop_late(slim)), "shop_orders")
     return orders.select(F.col("key").alias("orderId"),
                          text_to_int(F.col("columns")["orderStatus"]).alias("orderStatus"),
-                         "executeTime", "logfilename", "logfileoffset", "rowIndex",
+                         text_to_long(F.col("columns")["userId"]).alias("userId"),
+                         "executeTime", "logfilename", "logfileoffset", "rowIndex", "eventType",
                          ).filter(F.col("orderId").isNotNull())
 
 
@@ -40,6 +46,14 @@ def payment_outcomes(spark, root, as_of_ms=OUTCOMES_AS_OF_MS, within_ms=PAYMENT_
     return pt.payment_outcomes(payment_starts(spark, root, within_ms), as_of_ms, within_ms)
 
 
+def user_payment_outcomes(spark, root, as_of_ms=OUTCOMES_AS_OF_MS, within_ms=PAYMENT_WINDOW_MS):
+    """For every order a user creates: does the user pay for any order in time?"""
+    events = order_events(spark, root).filter(F.col("userId").isNotNull())
+    starts = pt.payment_starts(events, within_ms, "userId", starts=F.col("eventType") == "insert",
+                               pays=(F.col("eventType") == "update") & (F.col("orderStatus") == pt.PAID))
+    return pt.payment_outcomes(starts, as_of_ms, within_ms)
+
+
 def orders_payment_timeout(spark, root, as_of_ms=None, within_ms=PAYMENT_WINDOW_MS,
                            allowed_disorder_ms=2000):
     """Starts not paid in time whose deadline has passed at ``as_of_ms``.

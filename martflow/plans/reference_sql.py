@@ -353,13 +353,17 @@ WHERE averageTemperature > pa AND timestamp - pts < 20000
 # -- star schema, ranges, locations ----------------------------------------------------------
 
 SALES_BY_REGION_CATEGORY_PAYMENT_SQL = """
-SELECT s.region_id, s.region_name, c.cat_1t_id, c.cat_1t_name, p.payment_id, p.payment_name,
-       count(DISTINCT f.order_id) AS orders, CAST(sum(f.pay_money) AS DECIMAL(28, 2)) AS pay_money
-FROM (SELECT * FROM dw_order_goods WHERE dt = '20261115') f
-LEFT JOIN (SELECT * FROM dw_goods_cats WHERE dt = '20261115') c ON f.goods_cat_3d_id = c.cat_3d_id
-LEFT JOIN (SELECT * FROM dw_shops WHERE dt = '20261115') s ON f.shop_id = s.shop_id
-LEFT JOIN (SELECT * FROM dw_payments WHERE dt = '20261115') p ON f.payment_id = p.payment_id
-GROUP BY ALL
+WITH sold AS (
+  SELECT order_id, pay_money,
+    (SELECT {'id': region_id, 'name': region_name} FROM dw_shops d WHERE d.dt = o.dt AND d.shop_id = o.shop_id) AS region,
+    (SELECT {'id': cat_1t_id, 'name': cat_1t_name} FROM dw_goods_cats d
+      WHERE d.dt = o.dt AND d.cat_3d_id = o.goods_cat_3d_id) AS category,
+    (SELECT {'id': d.payment_id, 'name': payment_name} FROM dw_payments d
+      WHERE d.dt = o.dt AND d.payment_id = o.payment_id) AS payment
+  FROM dw_order_goods o WHERE dt = '20261115')
+SELECT region.id, region.name, category.id, category.name, payment.id, payment.name,
+  len(list_distinct(list(order_id))), CAST(sum(pay_money) AS DECIMAL(28, 2))
+FROM sold GROUP BY region, category, payment
 """
 
 _IPNUM = """(CASE WHEN regexp_full_match({c}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')

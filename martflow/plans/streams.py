@@ -110,23 +110,22 @@ def order_rollup_stream(spark: SparkSession, root: str, work_dir: str | None = N
 
 def _pattern(spark, root, work, job, table):
     _run(job.start(stream_topic(spark, root, table), f"{work}/checkpoints/{table}"))
-    job.flush()
-    return job
+    return job.result()
 
 
 def login_failures_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = _prepare(spark, "login_failures_stream", work_dir)
-    return _pattern(spark, root, work, spt.LoginFailureStreamJob(spark, work), "user_activity").out.read()
+    return _pattern(spark, root, work, spt.LoginFailureStreamJob(spark, work), "user_activity")
 
 
 def message_alerts_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = _prepare(spark, "message_alerts_stream", work_dir)
-    return _pattern(spark, root, work, spt.MessageAlertStreamJob(spark, work), "user_activity").out.read()
+    return _pattern(spark, root, work, spt.MessageAlertStreamJob(spark, work), "user_activity")
 
 
 def rack_alerts_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     work = _prepare(spark, "rack_alerts_stream", work_dir)
-    return _pattern(spark, root, work, spt.RackAlertStreamJob(spark, work), "rack_events").alerts.read()
+    return _pattern(spark, root, work, spt.RackAlertStreamJob(spark, work), "rack_events")
 
 
 def orders_payment_timeout(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -133,10 +133,11 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
 
 def write_change_topic(envelopes: DataFrame, path: str) -> None:
-    """Write envelopes as a new topic folder (fails if ``path`` exists);
-    each log file's changes stay in capture (log position) order within one
-    output partition."""
-    (envelopes.repartition("logfilename").sortWithinPartitions(*POSITION)
+    """Write envelopes as a new topic folder (fails if ``path`` exists).
+
+    Files hold ranges of log positions, in order, so the topic read file by
+    file is in capture order and no log file has to fit in one task."""
+    (envelopes.repartitionByRange(*POSITION).sortWithinPartitions(*POSITION)
      .select("value").write.parquet(path))
 
 

@@ -6,8 +6,9 @@ event time is behind the watermark (greatest time seen minus
 ``delay_ms``) are released in (time, sequence) order and run through the
 same rules as the batch jobs, together with the last rows already released
 for each key (the tail), so a match spanning micro-batches is found.  Held
-rows and tails are state tables versioned by batch id.  ``flush`` releases
-everything once the input is known to be complete.
+rows and tails are state tables versioned by batch id.  ``result`` adds what
+the rows still held would give if no more input came; it stores nothing, so
+a stream can be read at any time and then go on.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from martflow.operators import patterns as pt
 from martflow.streaming.state import BatchOutput, BucketedTable, VersionedTable
 from martflow.streaming.warehouse import deduplicated_entries
 
-FLUSH = 1 << 40
-
-
 def _last_rows(df: DataFrame, keys, order_cols, n: int) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
@@ -38,16 +36,14 @@ class HeldRows:
         self.held = VersionedTable(spark, f"{path}/held", schema)
         self.clock = VersionedTable(spark, f"{path}/clock", "maxTime bigint")
 
-    def release(self, rows: DataFrame, batch_id: int, final: bool = False) -> DataFrame:
+    def release(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Rows now behind the watermark; the rest are held for later."""
         prev = self.clock.read(before=batch_id).agg(F.max("maxTime")).first()[0]
         now = rows.agg(F.max(self.time_col)).first()[0]
         clock = max([t for t in (prev, now) if t is not None], default=None)
         pool = self.held.read(before=batch_id).unionByName(rows)
         t = F.col(self.time_col)
-        if final:
-            released, kept = pool, pool.limit(0)
-        elif clock is None:
+        if clock is None:
             released, kept = pool.limit(0), pool
         else:
             limit = F.lit(clock - self.delay_ms)
@@ -71,14 +67,13 @@ class _PatternJob:
         self.work_dir = work_dir
         self.hold = HeldRows(spark, f"{work_dir}/state/held", schema, self.time_col, delay_ms)
         self.schema = schema
-        self.last_batch = -1
 
     def tail(self, name: str, schema: str) -> BucketedTable:
         """Last rows per key, in hash buckets: a batch touches only the
         buckets of the keys it releases."""
         return BucketedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema, list(self.keys))
 
-    def tail_for(self, tail: BucketedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    def tail_for(self, tail: BucketedTable, rows: DataFrame, batch_id: int | None) -> DataFrame:
         """Stored tails of the keys present in ``rows``."""
         touched = {r[0] for r in rows.select(tail.bucket()).distinct().collect()}
         return tail.read(before=batch_id, only=touched)
@@ -87,23 +82,13 @@ class _PatternJob:
         tail.merge(released, batch_id, lambda rows: _last_rows(rows, self.keys, self.order_cols, n))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.last_batch = batch_id
         released = self.hold.release(self.prepare(batch), batch_id).persist()
         self.evaluate(released, batch_id)
         released.unpersist()
 
-    def flush(self) -> None:
-        """Release and evaluate every held row (input complete)."""
-        batch_id = self.next_batch_id()
-        empty = self.spark.createDataFrame([], self.schema)
-        released = self.hold.release(empty, batch_id, final=True).persist()
-        self.evaluate(released, batch_id)
-        released.unpersist()
-
-    def next_batch_id(self) -> int:
-        from martflow.streaming.state import _children
-        used = [n for n, _ in _children(self.spark, f"{self.work_dir}/state/held/held", "v=")]
-        return max(used + [self.last_batch]) + 1
+    def result(self) -> DataFrame:
+        """Everything published, and what the rows still held add to it."""
+        return self.out.read().unionByName(self.find(self.hold.held.read(), None))
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return batch.select(*[c.split()[0] for c in self.schema.split(", ")])
@@ -129,11 +114,13 @@ class LoginFailureStreamJob(_PatternJob):
     def prepare(self, batch):
         return super().prepare(batch).filter(F.col("kind") == "login")
 
-    def evaluate(self, released, batch_id):
+    def find(self, released, batch_id):
         prev_tail = self.tail_for(self.logins, released, batch_id)
         rows = prev_tail.unionByName(released)
-        found = _without(pt.consecutive_login_failures(rows, self.within_ms), prev_tail)
-        self.out.write(found, batch_id)
+        return _without(pt.consecutive_login_failures(rows, self.within_ms), prev_tail)
+
+    def evaluate(self, released, batch_id):
+        self.out.write(self.find(released, batch_id), batch_id)
         self.keep_tail(self.logins, released, batch_id, 1)
 
 
@@ -153,7 +140,7 @@ class MessageAlertStreamJob(_PatternJob):
         return super().prepare(batch).filter(
             (F.col("kind") == "message") & F.col("msg").isNotNull() & (F.col("msg") != ""))
 
-    def evaluate(self, released, batch_id):
+    def find(self, released, batch_id):
         keyword_rows = released.filter(F.col("msg") == self.word)
         kw_prev = self.tail_for(self.keyword_tail, keyword_rows, batch_id)
         rp_prev = self.tail_for(self.repeat_tail, released, batch_id)
@@ -161,10 +148,12 @@ class MessageAlertStreamJob(_PatternJob):
         rp_rows = rp_prev.unionByName(released)
         keyword = _without(pt.keyword_bursts(kw_rows, self.word, self.n, self.within_ms), kw_prev)
         repeat = _without(pt.repeated_messages(rp_rows, self.n, self.within_ms), rp_prev)
-        found = (keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
-                 .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
-        self.out.write(found, batch_id)
-        self.keep_tail(self.keyword_tail, keyword_rows, batch_id, self.n - 1)
+        return (keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
+                .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
+
+    def evaluate(self, released, batch_id):
+        self.out.write(self.find(released, batch_id), batch_id)
+        self.keep_tail(self.keyword_tail, released.filter(F.col("msg") == self.word), batch_id, self.n - 1)
         self.keep_tail(self.repeat_tail, released, batch_id, self.n - 1)
 
 
@@ -186,19 +175,27 @@ class RackAlertStreamJob(_PatternJob):
         self.event_tail = self.tail("events", RACK_SCHEMA)
         self.warning_tail = self.tail("warnings", WARNING_SCHEMA)
         self.warnings = BatchOutput(spark, f"{work_dir}/topics/rack_warnings", WARNING_SCHEMA)
-        self.alerts = BatchOutput(spark, f"{work_dir}/topics/rack_alerts",
+        self.out = BatchOutput(spark, f"{work_dir}/topics/rack_alerts",
                                   "rackID int, event_seq bigint, timestamp bigint")
 
-    def evaluate(self, released, batch_id):
+    def find_warnings(self, released, batch_id):
         ev_prev = self.tail_for(self.event_tail, released, batch_id)
-        ev_rows = ev_prev.unionByName(released)
-        new_warnings = _without(pt.temperature_warnings(ev_rows, self.limit, self.warn_within),
-                                ev_prev).persist()
+        return _without(pt.temperature_warnings(ev_prev.unionByName(released), self.limit, self.warn_within), ev_prev)
+
+    def find(self, released, batch_id, new_warnings=None):
+        if new_warnings is None:
+            new_warnings = self.find_warnings(released, batch_id)
         w_prev = self.tail_for(self.warning_tail, new_warnings, batch_id)
-        w_rows = w_prev.unionByName(new_warnings)
-        alerts = _without(pt.temperature_alerts(w_rows, self.alert_within), w_prev)
+        return _without(pt.temperature_alerts(w_prev.unionByName(new_warnings), self.alert_within), w_prev)
+
+    def all_warnings(self) -> DataFrame:
+        """Warnings published, and those of the rows still held."""
+        return self.warnings.read().unionByName(self.find_warnings(self.hold.held.read(), None))
+
+    def evaluate(self, released, batch_id):
+        new_warnings = self.find_warnings(released, batch_id).persist()
         self.warnings.write(new_warnings, batch_id)
-        self.alerts.write(alerts, batch_id)
+        self.out.write(self.find(released, batch_id, new_warnings), batch_id)
         self.keep_tail(self.event_tail, released, batch_id, 1)
         self.keep_tail(self.warning_tail, new_warnings, batch_id, 1)
         new_warnings.unpersist()
@@ -230,7 +227,7 @@ class PaymentTimeoutStreamJob:
         self.out = BatchOutput(spark, f"{work_dir}/topics/late_orders", TIMEOUT_SCHEMA, "json")
 
     def process(self, entries: DataFrame, batch_id: int) -> None:
-        changes = ch.normalize_changes(entries.drop("_et"), dedupe=False).persist()
+        changes = ch.normalize_changes(entries, dedupe=False).persist()
         prev_max = self.clock.read(before=batch_id).agg(F.max("maxTime")).first()[0]
         now = changes.agg(F.max("executeTime")).first()[0]
         clock = max([t for t in (prev_max, now) if t is not None], default=None)
@@ -270,9 +267,9 @@ class PaymentTimeoutStreamJob:
         self.held.write(hold, batch_id)
         self.clock.write(self.spark.createDataFrame([(clock,)], "maxTime bigint"), batch_id)
 
-    def start(self, entries: DataFrame, checkpoint: str, horizon: str = "1 day",
+    def start(self, entries: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
-        w = (deduplicated_entries(entries, horizon).writeStream.foreachBatch(self.process)
+        w = (deduplicated_entries(entries).writeStream.foreachBatch(self.process)
              .option("checkpointLocation", checkpoint))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
         return w.start()

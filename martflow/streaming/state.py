@@ -22,6 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streaming queries in RocksDB.
+
+    A micro-batch looks up only the keys it holds and saves only what
+    changed, so state may grow with the topic without slowing batches down.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -66,10 +77,14 @@ class BatchOutput:
         if any(n == batch_id for n, _ in _children(self.spark, self.path, "batch=")):
             return
         target = _attempt(self.path, "batch=", batch_id)
+        hidden = target.replace("/batch=", "/_batch=")  # readers skip such folders, so none sees half a batch
         if self.fmt == "json":
-            df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(target)
+            df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(hidden)
         else:
-            df.write.parquet(target)
+            df.write.parquet(hidden)
+        fs, source, jvm = _fs(self.spark, hidden)
+        if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+            raise OSError(f"can't publish {target}")
 
     def read(self) -> DataFrame:
         parts = [p for _, p in _children(self.spark, self.path, "batch=")]

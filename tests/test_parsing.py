@@ -9,9 +9,10 @@ from martflow.operators import geo
 
 LOG = "topic_offset bigint, arrival_time timestamp, line string"
 
-SAMPLE = ('2001:980:91c0:1:8d31:a232:25e5:85d 222.68.172.190 - [05/Sep/2010:11:27:50 +0200] '
-          '"GET /images/my.jpg HTTP/1.1" 404 23617 "http://www.angularjs.cn/A00n" '
-          '"Mozilla/5.0 (Macintosh; Intel Mac OS X)"')
+# Made-up log lines in the short and the long form.
+SAMPLE = ('visitor-77 203.0.113.9 - [17/Nov/2026:23:15:04 +0800] '
+          '"POST /basket/add HTTP/2" 302 512 "https://news.example.org:8443/today" '
+          '"TestBrowser/3.1 (Plan9; Terminal)"')
 LONG = ('u1 10.0.0.1 - [01/Nov/2026:08:00:00 +0800] "GET /search?q=%E6%89%8B%E6%9C%BA+pro&page=2&&x HTTP/1.1" '
         '200 - "https:////www.sina.com.cn" "agent \\"quoted\\"" "sid=1; a=b" "Beijing"')
 RANGES = [("1.0.0.0", "1.0.255.255", "河南省郑州市", "电信"),
@@ -27,9 +28,9 @@ def test_access_log_sample(spark):
     ranges = spark.createDataFrame(RANGES, "beginIp string, endIp string, country string, area string")
     parsed = ck.parse_access_log(_log(spark, [SAMPLE, LONG, "garbage line", SAMPLE[:60]]))
     clicks = {r.uid: r for r in ck.click_records(parsed, ranges).collect()}
-    s = clicks["2001:980:91c0:1:8d31:a232:25e5:85d"]
-    assert (s.ip, s.responseStatus, s.referDomain) == ("222.68.172.190", 404, "www.angularjs.cn")
-    assert s.requestTime == "2010-09-05 09:27:50" and s.timestamp == 1283678870000
+    s = clicks["visitor-77"]
+    assert (s.ip, s.responseStatus, s.referDomain) == ("203.0.113.9", 302, "news.example.org")
+    assert s.requestTime == "2026-11-17 15:15:04" and s.timestamp == 1794928504000
     assert s.province == "北京" and s.city == "北京市海淀区"
     long = clicks["u1"]
     assert long.referDomain is None and long.responseBodyBytes == "-"
@@ -40,9 +41,9 @@ def test_access_log_sample(spark):
 def test_one_pass_fields_equal_per_field_extraction(spark):
     # Made-up lines: one holds the group separator inside the agent, one
     # has an empty quoted cookie, one has a dollar sign and a backslash.
-    odd = [SAMPLE.replace("Macintosh", "Mac\u0001intosh"),
+    odd = [SAMPLE.replace("Plan9", "Plan\u00019"),
            LONG.replace('"sid=1; a=b"', '""'),
-           SAMPLE.replace("/images/my.jpg", "/a$1\\b"),
+           SAMPLE.replace("/basket/add", "/a$1\\b"),
            "", "u [x] \"GET / HTTP/1.1\" 200 1 \"r\" \"a\""]
     parsed = ck.parse_access_log(_log(spark, [SAMPLE, LONG] + odd))
     line = F.col("line")
@@ -59,7 +60,7 @@ def test_one_pass_fields_equal_per_field_extraction(spark):
         want[r.topic_offset] = tuple(fields)
     got = {r.topic_offset: tuple(r[n] for n in ck.FIELDS) for r in parsed.collect()}
     assert got == want
-    assert got[2][ck.FIELDS.index("userAgent")] == "Mac\u0001intosh; Intel Mac OS X".join(["Mozilla/5.0 (", ")"])
+    assert got[2][ck.FIELDS.index("userAgent")] == "TestBrowser/3.1 (Plan\u00019; Terminal)"
     assert got[3][ck.FIELDS.index("cookie")] == ""
     assert got[4][ck.FIELDS.index("requestUrl")] == "/a$1\\b"
 
@@ -162,3 +163,13 @@ def test_location_rules_match_plain_split(spark):
     tp, tc = cart_location(F.col("s"))
     for r in df.select("s", cp, cc, tp, tc).collect():
         assert tuple(r)[1:] == _rules(r[0]), r[0]
+
+
+def test_one_absurd_value_leaves_other_messages_alone(spark):
+    """Made-up messages: a 19-digit time, and a time past the year 9999."""
+    values = ['{"goodsId":"1","addTime":"9223372036854775807"}', '{"goodsId":"1","addTime":"253402300800000"}',
+              '{"goodsId":"1","addTime":"1794873600000"}']
+    log = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "topic_offset bigint, arrival_time timestamp, value string")
+    carts = ev.cart_events(ev.parse_messages(log, ev.CART_JSON))
+    assert [r.addTime for r in carts.orderBy("topic_offset").collect()] == [None, None, "2026-11-17 00:00:00"]
+    assert {r.day.isoformat() if r.day else None for r in ev.cart_hot_goods(carts).collect()} == {"2026-11-17"}

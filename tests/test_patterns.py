@@ -13,27 +13,30 @@ from martflow.operators.sequences import with_previous
 
 from .conftest import normalise
 
-BASE = 1558430800  # seconds; times below are seconds after this
-
 ACTIVITY = "event_seq bigint, userId bigint, ip string, kind string, status string, msg string, eventTime bigint"
 RACK = "event_seq bigint, rackID int, kind string, temperature double, voltage double, timestamp bigint"
 ORDER_EVENTS = ("orderId bigint, orderStatus int, executeTime bigint, logfilename string, "
                 "logfileoffset bigint, rowIndex int")
 
 
-def ms(t):
-    return (BASE + t) * 1000
+def logins(spark, *events):
+    """Made-up logins: (user, status, time in ms), in order of arrival."""
+    return spark.createDataFrame([(i, u, "10.9.8.7", "login", s, None, t) for i, (u, s, t) in enumerate(events)], ACTIVITY)
 
 
-def test_payment_in_time_and_timeout(spark):
-    # create = unpaid (-2), pay = paid (0), other = some other status
-    rows = [(1, -2, ms(42)), (2, -2, ms(43)), (2, 5, ms(45)), (2, 0, ms(50)), (1, 0, ms(1120))]
-    ev = spark.createDataFrame([(o, s, t, "f1", i, 0) for i, (o, s, t) in enumerate(rows)], ORDER_EVENTS)
-    starts = pt.payment_starts(ev, 900_000)
-    out = {r.orderId: r.paidTime for r in starts.collect()}
-    assert out == {1: None, 2: ms(50)}
-    outcomes = {r.orderId: r.outcome for r in pt.payment_outcomes(starts, ms(2000)).collect()}
-    assert outcomes == {1: "timed_out", 2: "paid"}
+def messages(spark, *events):
+    """Made-up chat messages: (user, text, time in ms), in order of arrival."""
+    return spark.createDataFrame([(i, u, "10.9.8.7", "message", None, m, t) for i, (u, m, t) in enumerate(events)], ACTIVITY)
+
+
+def readings(spark, *events):
+    """Made-up rack readings: (rack, temperature, time in ms); no temperature makes a power reading."""
+    return spark.createDataFrame([(i, r, "temperature" if c else "power", c, None if c else 229.5, t)
+                                  for i, (r, c, t) in enumerate(events)], RACK)
+
+
+def seqs(df):
+    return sorted(r.event_seq for r in df.collect())
 
 
 def test_payment_gap_equal_to_bound_is_late_and_two_starts(spark):
@@ -43,42 +46,44 @@ def test_payment_gap_equal_to_bound_is_late_and_two_starts(spark):
     assert got == [(7, 0, None), (7, 100_000, 900_000), (8, 0, 899_999)]
 
 
-def test_consecutive_login_failures(spark):
-    rows = [(1, 1, "1.1.1.1", "login", "fail", None, ms(42)),
-            (2, 1, "1.1.1.1", "login", "fail", None, ms(43)),
-            (3, 1, "1.1.1.1", "login", "fail", None, ms(44)),
-            (4, 2, "2.2.2.2", "login", "success", None, ms(45))]
-    got = pt.consecutive_login_failures(spark.createDataFrame(rows, ACTIVITY)).collect()
-    assert sorted((r.userId, r.eventTime, r.firstTime) for r in got) == [
-        (1, ms(43), ms(42)), (1, ms(44), ms(43))]
-
-
-def test_keyword_bursts(spark):
-    times = [(1, 42), (1, 43), (1, 45), (1, 50), (1, 51), (2, 51)]
-    rows = [(i, u, "ip", "message", None, "TMD", ms(t)) for i, (u, t) in enumerate(times)]
-    got = pt.keyword_bursts(spark.createDataFrame(rows, ACTIVITY), word="TMD").collect()
-    assert [(r.userId, r.eventTime, r.firstTime) for r in got] == [(1, ms(51), ms(42))]
-
-
-def test_repeated_messages(spark):
-    seq = [(1, "BBBB"), (2, "S"), (3, "BB"), (4, "BB"), (5, "SSSBSS"), (6, "BBBBB")]
-    rows, i = [], 0
-    for user, text in seq:
-        for ch in text:
-            word = "beijing" if ch == "B" else "shanghai"
-            rows.append((i, user, "192.168.10.%d" % (10 + user + 3 * (user == 6)), "message", None, word, 1000 + i * 100))
-            i += 1
-    got = pt.repeated_messages(spark.createDataFrame(rows, ACTIVITY)).collect()
-    assert [(r.userId, r.ip, r.msg) for r in got] == [(6, "192.168.10.19", "beijing")]
-
-
-def test_temperature_warnings_and_alert(spark):
-    temps = [101, 103, 107, None, 110, 100]
-    rows = [(i, 1, "power" if t is None else "temperature", None if t is None else float(t),
-             None if t is not None else 220.0, ms(i)) for i, t in enumerate(temps)]
-    warnings = pt.temperature_warnings(spark.createDataFrame(rows, RACK))
-    assert sorted(r.averageTemperature for r in warnings.collect()) == [102.0, 105.0]
-    assert pt.temperature_alerts(warnings).count() == 1
+def test_payment_by_user_with_own_steps(spark):
+    # made-up events: 3 creates two orders and pays for the second; 4 pays before creating
+    rows = [(3, 31, "make", 10), (3, 32, "make", 20), (3, 32, "settle", 90), (4, 41, "settle", 5), (4, 41, "make", 6)]
+    ev = spark.createDataFrame([(u, o, s, t, "f1", i, 0) for i, (u, o, s, t) in enumerate(rows)],
+                               "userId bigint, orderId bigint, step string, executeTime bigint, "
+                               "logfilename string, logfileoffset bigint, rowIndex int")
+    got = pt.payment_starts(ev, 75, "userId", F.col("step") == "make", F.col("step") == "settle")
+    assert sorted((r.userId, r.orderId, r.paidTime) for r in got.collect()) == [(3, 31, None), (3, 32, 90), (4, 41, None)]
+
+
+def test_login_failures_need_neighbours_under_the_bound(spark):
+    df = logins(spark, (5, "fail", 0), (5, "fail", 2000), (5, "fail", 3999),  # a gap equal to the bound is too long
+                (6, "fail", 0), (6, "success", 500), (6, "fail", 900),  # a success in between
+                (7, "fail", 700), (7, "fail", 700))  # equal times go by arrival
+    assert seqs(pt.consecutive_login_failures(df)) == [2, 7]
+
+
+def test_keyword_bursts_ignore_other_messages(spark):
+    spam = [(8, "prize", 1000 * i) for i in range(4)]
+    in_time = messages(spark, *spam, (8, "hello", 4500), (8, "prize", 9999), (9, "prize", 9999))
+    assert seqs(pt.keyword_bursts(in_time, word="prize")) == [5]
+    assert seqs(pt.keyword_bursts(messages(spark, *spam, (8, "prize", 10_000)), word="prize")) == []
+
+
+def test_repeated_messages_are_broken_by_another(spark):
+    df = messages(spark, *[(1, "ok", 100 * i) for i in range(6)],  # the fifth and the sixth
+                  *[(2, "ok" if i != 3 else "OK", 100 * i) for i in range(6)],
+                  *[(3, "", 100 * i) for i in range(5)])
+    assert seqs(pt.repeated_messages(df)) == [4, 5]
+
+
+def test_temperature_rules_at_their_bounds(spark):
+    warnings = pt.temperature_warnings(readings(
+        spark, (1, 100.0, 0), (1, 100.5, 1000), (1, 120.5, 2000), (1, 121.5, 3000),  # 100 is not above 100
+        (2, 130.0, 0), (2, None, 500), (2, 131.0, 1000),  # a power reading in between
+        (3, 130.0, 0), (3, 131.0, 10_000)))
+    assert sorted((r.rackID, r.averageTemperature) for r in warnings.collect()) == [(1, 110.5), (1, 121.0)]
+    assert seqs(pt.temperature_alerts(warnings)) == [3]
 
 
 @pytest.mark.parametrize("n", [1, 4])

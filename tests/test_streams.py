@@ -65,22 +65,71 @@ def test_pattern_streams_across_cuts(spark, sf001, topic_dir):
     login = spt.LoginFailureStreamJob(spark, work + "/login", delay_ms=5_000)
     login.start(stream_topic(spark, topic_dir, "user_activity", max_files_per_trigger=1),
                 work + "/ck_login").awaitTermination()
-    login.flush()
-    assert rows(login.out.read()) == rows(pt.consecutive_login_failures(activity))
+    assert rows(login.result()) == rows(pt.consecutive_login_failures(activity))
     msgs = spt.MessageAlertStreamJob(spark, work + "/msgs", delay_ms=5_000)
     msgs.start(stream_topic(spark, topic_dir, "user_activity", max_files_per_trigger=1),
                work + "/ck_msgs").awaitTermination()
-    msgs.flush()
     want = (pt.keyword_bursts(activity).select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
             .unionByName(pt.repeated_messages(activity).select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
-    assert rows(msgs.out.read()) == rows(want)
+    assert rows(msgs.result()) == rows(want)
     rack = spt.RackAlertStreamJob(spark, work + "/rack", delay_ms=5_000)
     rack.start(stream_topic(spark, topic_dir, "rack_events", max_files_per_trigger=1),
                work + "/ck_rack").awaitTermination()
-    rack.flush()
     warnings = pt.temperature_warnings(racks)
-    assert rows(rack.warnings.read()) == rows(warnings)
-    assert rows(rack.alerts.read()) == rows(pt.temperature_alerts(warnings))
+    assert rows(rack.all_warnings()) == rows(warnings)
+    assert rows(rack.result()) == rows(pt.temperature_alerts(warnings))
+
+
+def test_pattern_streams_resume_after_a_restart(spark, sf001, topic_dir):
+    work = tempfile.mkdtemp(prefix="run-work-")
+    jobs = {"login_failures_stream": "user_activity", "message_alerts_stream": "user_activity", "rack_alerts_stream": "rack_events"}
+    split_topic(sf001, "user_activity", 2, topic_dir, 0, 1)
+    split_topic(sf001, "rack_events", 2, topic_dir, 0, 1)
+    for name in jobs:
+        getattr(sj, name)(spark, topic_dir, f"{work}/{name}").collect()
+    split_topic(sf001, "user_activity", 2, topic_dir, 1, 2)
+    split_topic(sf001, "rack_events", 2, topic_dir, 1, 2)
+    got = {name: rows(getattr(sj, name)(spark, topic_dir, f"{work}/{name}")) for name in jobs}
+    assert got["login_failures_stream"] == rows(pattern_jobs.consecutive_login_failures(spark, sf001))
+    assert got["message_alerts_stream"] == rows(pattern_jobs.message_alerts(spark, sf001))
+    assert got["rack_alerts_stream"] == rows(pattern_jobs.temperature_alerts(spark, sf001))
+
+
+def test_event_streams_on_a_table_in_several_files(spark, sf001, topic_dir):
+    """A table written by Spark is a folder of part files; every stream reads it like a single file."""
+    from martflow.plans import events as event_jobs
+    for name in ("access_log", "cart_log", "review_log", "binlog_entries"):
+        os.mkdir(f"{topic_dir}/{name}.parquet")
+        table = pq.read_table(f"{sf001}/{name}.parquet")
+        half = table.num_rows // 2
+        pq.write_table(table.slice(half), f"{topic_dir}/{name}.parquet/part-0.parquet")  # the later half comes first
+        pq.write_table(table.slice(0, half), f"{topic_dir}/{name}.parquet/part-1.parquet")
+    pq.write_table(pq.read_table(f"{sf001}/ip_ranges.parquet"), f"{topic_dir}/ip_ranges.parquet")
+    for stream, batch in ((sj.clicks_wide_stream, event_jobs.clicks_wide), (sj.carts_wide_stream, event_jobs.carts_wide),
+                          (sj.reviews_wide_stream, event_jobs.reviews_wide), (sj.daily_traffic_stream, event_jobs.daily_traffic)):
+        want = batch(spark, sf001)
+        assert rows(stream(spark, topic_dir), want.columns) == rows(want)
+
+
+def test_late_and_misdated_input_is_kept(spark):
+    """Made-up input: an order change two days behind, and a log line dated a year ahead."""
+    work = tempfile.mkdtemp(prefix="run-late-")
+    image = [("orderId", "1"), ("totalMoney", "5.00"), ("createTime", "2026-11-20 10:00:00")]
+    day = 86_400_000
+    entries = [("ROWDATA", "f1", i, 1_795_000_000_000 + t, "shop", "shop_orders", "INSERT",
+                [([], [("orderId", str(i)), *image[1:]])]) for i, t in enumerate([0, 3 * day, day, 2 * day])]
+    schema = ("entryType string, logfileName string, logfileOffset bigint, executeTime bigint, schemaName string, tableName string, "
+              "eventType string, rows array<struct<before:array<struct<name:string,value:string>>,after:array<struct<name:string,value:string>>>>")
+    lines = [f'v{i} 10.0.0.{i} - [{d}:10:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "a"'
+             for i, d in enumerate(["01/Nov/2026", "01/Nov/2027", "02/Nov/2026", "01/Nov/2026"])]
+    for i in range(4):
+        spark.createDataFrame([entries[i]], schema).write.parquet(f"{work}/in/binlog_entries-{i}.parquet")
+        spark.createDataFrame([(i, lines[i])], "topic_offset bigint, line string").withColumn(
+            "arrival_time", F.to_timestamp(F.lit("2026-11-03 00:00:00"))).write.parquet(f"{work}/in/access_log-{i}.parquet")
+    job = sj.run_change_stream(spark, f"{work}/in", f"{work}/job", ["order_facts"], max_files_per_trigger=1)
+    assert sorted(r.orderId for r in job.order_topic.read().collect()) == [0, 1, 2, 3]
+    traffic = sj.daily_traffic_stream(spark, f"{work}/in").filter("pv > 0").collect()
+    assert sorted((str(r.day), r.pv) for r in traffic) == [("2026-11-01", 2), ("2026-11-02", 1), ("2027-11-01", 1)]
 
 
 def test_payment_timeout_stream_across_cuts(spark, sf001, topic_dir):
