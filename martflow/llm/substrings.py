@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.common import written
-from martflow.llm.repeats import anchors, bucket_count, covered, mixed, repeated, unpacked, with_places
+from martflow.llm.repeats import anchors, bucket_count, covered, covered_runs, mixed, repeated, unpacked, with_places
 from martflow.sources.tables import read_table
 
 #: Length in words from which a repeat is removed.
@@ -57,12 +57,6 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     return repeated(with_places(documents, candidates), doubled, buckets, later=True)
 
 
-def covered_runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """All numbers from each first to its last."""
-    lengths = last - first + 1
-    return np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
 def drop_repeated_words(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document without the words of windows that occurred before.
 

@@ -8,7 +8,7 @@ a sample.  A bucket sorts by multikey quicksort, eight bytes at a time, and
 only where suffixes have tied so far.
 
 Suffixes with equal leading bytes meet in one bucket.  To keep a passage
-that very many documents share from filling it, a batch of documents sends
+that very many documents share from filling it, a portion of documents sends
 each distinct stretch of text once, and settles its own later copies.
 """
 
@@ -19,19 +19,26 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.common import unused_name, written
 from martflow.llm.repeats import (
-    PLACES, anchors, bucket_count, covered, mixed, packed_places, repeated, unpacked, with_places)
-from martflow.llm.substrings import covered_runs
+    PARCEL, anchors, bucket_count, by_document, covered, covered_runs, mixed, packed_rows, parcels, parts_for, portions,
+    repeated, unpacked, with_places)
 from martflow.sources.tables import read_table
 
 #: Length in bytes from which a repeat is removed.
 LENGTH = 50
 #: Bytes that an anchor's hash covers: two words of eight.
 LEAD = 16
+#: A run of window starts shares an anchor, so it is shorter than a window.
+RUN_BITS = 10
+#: Column of a document's anchors whose leads occur elsewhere.
+CANDIDATES = "repeat_candidates"
+#: Suffixes that a bucket sorts together, more only if they all begin alike.
+SORTED_AT_ONCE = 32_768
 #: Documents, and characters of each, from which splitters are taken.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1000, 4000
 
@@ -75,10 +82,12 @@ def multikey_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _stretches(data: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     """The text of each anchor's windows, in rows where the anchor always stands at the same column."""
     before = length - LEAD
-    columns = np.arange(before + length)
-    where = at[:, None] - before + columns
-    inside = (where >= first[:, None]) & (where < last[:, None] + length)
-    return np.where(inside, data[np.clip(where, 0, len(data) - 1)], 0).astype(np.uint8)
+    padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
+    rows = np.lib.stride_tricks.sliding_window_view(padded, before + length)[at]
+    column = np.arange(before + length, dtype=np.int16)
+    rows *= column >= (first - at + before).astype(np.int16)[:, None]
+    rows *= column < (last - at + before + length).astype(np.int16)[:, None]
+    return rows
 
 
 def _sort_keys(rows: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
@@ -103,14 +112,14 @@ def _first_docs(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def seen_before(rows: np.ndarray, doc: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray,
                 length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, start) of every window in the stretches that a smaller document has too."""
+    """Documents, and runs of window starts in them whose windows smaller documents have too."""
     before = length - LEAD
     words = _sort_keys(rows, at, first, last, length)
     order, group = multikey_sort(words)
     rows, doc, at, first, last, words = (x[order] for x in (rows, doc, at, first, last, words))
     earlier = _first_docs(group, doc) < doc  # an equal stretch in a smaller document: all windows are
     one = np.flatnonzero(earlier)
-    docs, starts = [np.repeat(doc[one], (last - first + 1)[one])], [covered_runs(first[one], last[one])]
+    docs, runs = [doc[one]], [as_run(first[one], last[one])]
     # other stretches with the same lead may share some of the windows; one of each kind, the first, stands for all
     kinds = np.flatnonzero((group == np.arange(len(group))))
     least = _first_docs(group, doc)[kinds]
@@ -137,9 +146,23 @@ def seen_before(rows: np.ndarray, doc: np.ndarray, at: np.ndarray, first: np.nda
         window = covered_runs(offset[kind], offset[kind] + count[kind] - 1)
         member = np.repeat(members, count[kind])
         hit = known[window] < doc[member]
-        docs.append(doc[member][hit])
-        starts.append((first[member] + window - offset[kind_of[group[member]]])[hit])
-    return np.concatenate(docs), np.concatenate(starts)
+        member, start = member[hit], (first[member] + window - offset[kind_of[group[member]]])[hit]
+        new = np.concatenate(([True], (member[1:] != member[:-1]) | (start[1:] != start[:-1] + 1)))[:len(member)]
+        begin = np.flatnonzero(new)
+        docs.append(doc[member[begin]])
+        runs.append(as_run(start[begin], start[np.append(begin[1:], len(start)) - 1] if len(begin) else start))
+    return np.concatenate(docs), np.concatenate(runs)
+
+
+def as_run(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A run of window starts as one number."""
+    return first << RUN_BITS | last - first
+
+
+def removed(runs: bytes, length: int, size: int) -> np.ndarray:
+    """Mask of the bytes that lie in the windows of some runs."""
+    found = unpacked(runs)
+    return covered(found >> RUN_BITS, (found & (1 << RUN_BITS) - 1) + length, size)
 
 
 def _splitters(documents: DataFrame, buckets: int, length: int) -> np.ndarray:
@@ -154,8 +177,14 @@ def _splitters(documents: DataFrame, buckets: int, length: int) -> np.ndarray:
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Starts of windows that smaller documents have too, from rows of (doc_id, text as binary)."""
-    buckets = bucket_count(documents)
+    """(doc_id, places): runs of windows that smaller documents have too, from rows with doc_id and text as binary.
+
+    The candidates are joined to ``documents`` as they are.  A later join of
+    the result to the same DataFrame then reuses the shuffled texts.
+    """
+    known = documents.select("doc_id", "text").filter("doc_id is not null")
+    buckets = bucket_count(known)
+    parts = parts_for(buckets)
     width = 2 * length - LEAD
 
     def leads(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -163,17 +192,18 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         at = np.unique(at)
         return hashes[at], at
 
-    splitters = _splitters(documents, buckets, length)
-    candidates = written(repeated(documents, leads, buckets, elsewhere=True), "repeated-leads")
+    splitters = _splitters(known, buckets, length)
+    candidates = written(repeated(known, leads, buckets, elsewhere=True), "repeated-leads")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for portion in portions(batches):
             found = []
-            for row in batch.to_pylist():
-                if row["places"]:
+            for row in portion:
+                if row[CANDIDATES]:
                     data = np.frombuffer(row["text"], np.uint8)
                     _, at, first, last = _anchored(data, length)
-                    alive = np.isin(at, unpacked(row["places"]))
+                    alive = np.isin(at, unpacked(row[CANDIDATES]))
                     at, first, last = at[alive], first[alive], last[alive]
                     found.append((_stretches(data, at, first, last, length), np.full(len(at), row["doc_id"], np.int64), at, first, last))
             if not found:
@@ -184,41 +214,46 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             rows, doc, at, first, last = (x[order] for x in (rows, doc, at, first, last))
             copy = _first_docs(group, doc) < doc  # settled here
             one = np.flatnonzero(copy)
-            ids, places = packed_places(np.repeat(doc[one], (last - first + 1)[one]), covered_runs(first[one], last[one]))
-            for i in range(0, len(ids), 4096):
-                n = len(ids[i:i + 4096])
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(np.arange(n, dtype=np.int32) % buckets), "doc_id": pa.array(ids[i:i + n], pa.int64()),
-                    "places": pa.array(places[i:i + n], pa.binary()), "suffixes": pa.nulls(n, pa.binary()), "at": pa.nulls(n, pa.binary())})
+            settled = parcels(doc[one], as_run(first[one], last[one]), parts)
+            out = [{"bucket": p["part"] % buckets, **p} for p in settled]
             send = np.flatnonzero(~copy)
             lead = np.ascontiguousarray(rows[send, length - LEAD:length - LEAD + 8]).view(">u8")[:, 0]
             bucket = np.searchsorted(splitters, lead.astype(np.uint64), "right")
             for b in np.unique(bucket):
                 own = send[bucket == b]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([b], pa.int32()), "doc_id": pa.array([None], pa.int64()), "places": pa.array([None], pa.binary()),
-                    "suffixes": pa.array([rows[own].tobytes()]),
-                    "at": pa.array([np.stack([doc[own], at[own], first[own], last[own]]).astype("<i8").tobytes()])})
+                out.append({"bucket": int(b), "suffixes": pack(rows[own].tobytes()),
+                            "at": pack(np.stack([doc[own], at[own], at[own] - first[own], last[own] - first[own]]).astype("<i8").tobytes())})
+            yield from packed_rows(out, "suffixes", "at")
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
-        settled = group.loc[group["suffixes"].isna(), ["doc_id", "places"]].astype({"doc_id": "int64"})
-        sent = group[group["suffixes"].notna()]
-        if not len(sent):
+        sent = group["suffixes"].notna()
+        settled, group = group.loc[~sent, ["part", "docs", "counts", "places"]], group[sent]
+        if not len(group):
             return settled
-        rows = np.concatenate([np.frombuffer(x, np.uint8).reshape(-1, width) for x in sent["suffixes"]])
-        doc, at, first, last = np.concatenate([np.frombuffer(x, "<i8").reshape(4, -1) for x in sent["at"]], axis=1)
-        ids, places = packed_places(*seen_before(rows, doc, at, first, last, length))
-        return pd.concat([settled, pd.DataFrame({"doc_id": np.array(ids, np.int64), "places": places})])
-
-    return (with_places(documents, candidates)
-            .mapInArrow(deal, "bucket int, doc_id long, places binary, suffixes binary, at binary")
-            .groupBy("bucket").applyInPandas(sort, PLACES))
-
-
-def _spans(documents: DataFrame, length: int) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                             F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return written(repeated_spans(texts.filter("doc_id is not null"), length), "repeated-spans")
+        unpack = zstandard.ZstdDecompressor().decompress
+        rows = np.concatenate([np.frombuffer(unpack(x), np.uint8).reshape(-1, width) for x in group["suffixes"]])
+        doc, at, first, last = np.concatenate([np.frombuffer(unpack(x), "<i8").reshape(4, -1) for x in group["at"]], axis=1)
+        first = at - first
+        last = first + last
+        lead = rows[:, length - LEAD:length].copy().view(">u8")
+        order = np.lexsort((lead[:, 1], lead[:, 0]))
+        lead = lead[order]
+        new = np.flatnonzero(np.concatenate(([True], (lead[1:] != lead[:-1]).any(axis=1))))
+        bounds = [*new[np.unique(np.searchsorted(new, np.arange(0, len(order), SORTED_AT_ONCE)).clip(max=len(new) - 1))], len(order)]
+        found = []
+        for a, b in zip(bounds, bounds[1:]):  # suffixes with equal leads stay together
+            own = order[a:b]
+            found += parcels(*seen_before(rows[own], doc[own], at[own], first[own], last[own], length), parts)
+        return pd.DataFrame([*settled.to_dict("records"), *found], columns=settled.columns)
+
+    return by_document(with_places(documents, candidates, CANDIDATES)
+                       .mapInArrow(deal, f"bucket int, {PARCEL}, suffixes binary, at binary")
+                       .groupBy("bucket").applyInPandas(sort, PARCEL))
+
+
+def _binary(documents: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    return documents.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": text})
 
 
 def _cut(text: Column, places: Column, length: int) -> Column:
@@ -226,16 +261,15 @@ def _cut(text: Column, places: Column, length: int) -> Column:
     def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
         out = []
         for text, found in zip(texts, starts):
-            spans = removed = 0
+            spans = lost = 0
             if found is not None and len(found):
-                gone = covered(unpacked(found), length, len(text))
-                spans, removed = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), int(gone.sum())
+                gone = removed(found, length, len(text))
+                spans, lost = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), int(gone.sum())
                 text = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            out.append((text, removed, spans))
+            out.append((text, lost, spans))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    return F.pandas_udf(cut, "kept binary, n_removed long, n_spans long")(
-        F.coalesce(text.cast("string"), F.lit("")).cast("binary"), places)
+    return F.pandas_udf(cut, "kept binary, n_removed long, n_spans long")(text, places)
 
 
 def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -247,10 +281,10 @@ def repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     other bytes).  A null text is empty.  Rows without doc_id are neither
     compared nor changed; rows with the same doc_id count as one document.
     """
-    joined = with_places(documents.select("doc_id", "text"), _spans(documents, length))
-    found = joined.select("doc_id", F.octet_length("text").alias("size"), _cut(F.col("text"), F.col("places"), length).alias("cut"))
-    return found.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("n_bytes"),
-                        "cut.n_removed", "cut.n_spans", "cut.kept")
+    texts = _binary(documents.select("doc_id", "text"))
+    found = with_places(texts, repeated_spans(texts, length)).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut(F.col("text"), F.col("places"), length).alias("cut"))
+    return found.select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
 
 
 def drop_repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -260,12 +294,12 @@ def drop_repeated_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame
     which nothing is left.
     """
     places, cut = unused_name(documents, "repeat_places"), unused_name(documents, "repeat_cut")
-    joined = with_places(documents, _spans(documents, length), places)
-    found = joined.withColumn(cut, _cut(F.col("text"), F.col(places), length))
+    texts = _binary(documents)
+    found = with_places(texts, repeated_spans(texts, length), places).withColumn(cut, _cut(F.col("text"), F.col(places), length))
     whole = F.regexp_replace(F.make_valid_utf8(F.col(cut)["kept"].cast("string")), "\ufffd", "")
-    left = F.when(F.col(cut)["n_removed"] > 0, whole).otherwise(F.col("text"))
-    return (found.select(*[left.alias(c) if c == "text" else F.col(c) for c in documents.columns], cut)
-            .filter((F.col(cut)["n_removed"] == 0) | (F.octet_length(F.col(cut)["kept"]) > 0)).drop(cut))
+    left = F.when(F.col(cut)["n_removed"] > 0, whole).otherwise(F.col("text").cast("string"))
+    return (found.filter((F.col(cut)["n_removed"] == 0) | (F.octet_length(F.col(cut)["kept"]) > 0))
+            .select(*[left.alias(c) if c == "text" else F.col(c) for c in documents.columns]))
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
