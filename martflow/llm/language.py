@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.llm.common import unit_hash
 from martflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -39,8 +40,11 @@ def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, c
     those with the smallest hash.  Rows with null text or lang, or without a
     letter, teach nothing.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = (usable.select("lang", F.substring("text", 1, chars).alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+    labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null")
+    # a few times as many as needed, so that no task ever sees all texts of a language
+    draw, sizes = unit_hash(0, F.col("doc_id"), F.col("text")), labelled.groupBy("lang").count()
+    usable = labelled.filter(F.col("text").rlike(r"\p{L}")).join(sizes, "lang").filter(draw * F.col("count") < 4 * documents)
+    rows = (usable.select("lang", F.substring("text", 1, chars).alias("text"), draw.alias("draw"))
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
             .filter(F.col("place") <= documents).collect())
     found: dict[str, list[str]] = {}
