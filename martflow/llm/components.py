@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
     def pointed(edges: DataFrame) -> DataFrame:
         return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-    edges, before = written(pointed(links), job), None
+    links = written(pointed(links), job)
+    edges, before = links, None
     while True:
         both = edges.filter("a <> b")
         both = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -38,5 +39,5 @@ def connected_components(links: DataFrame, job: str = "components") -> DataFrame
         before = now
     found = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    alone = pointed(links).filter("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = links.filter("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.unionByName(roots).unionByName(alone.join(found.unionByName(roots), "node", "left_anti"))
