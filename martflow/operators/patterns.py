@@ -126,4 +126,4 @@ def payment_outcomes(starts: DataFrame, as_of_ms: int,
     outcome = (F.when(F.col("paidTime").isNotNull(), F.lit("paid"))
                .when(deadline <= as_of_ms, F.lit("timed_out"))
                .otherwise(F.lit("pending")))
-    return starts.drop("paidTime").withColumn("outcome", outcome)
+    return starts.withColumn("outcome", outcome).drop("paidTime")

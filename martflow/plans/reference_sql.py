@@ -885,3 +885,29 @@ REVIEW_SCORES_SQL = "SELECT CAST(substr(createTime, 1, 10) AS DATE) AS day, good
     "FROM (" + REVIEWS_WIDE_SQL + ") WHERE createTime IS NOT NULL GROUP BY ALL"
 
 REFERENCE_SQL.update({"cart_hot_goods": CART_HOT_GOODS_SQL, "review_scores": REVIEW_SCORES_SQL})
+
+USER_PAYMENT_OUTCOMES_SQL = CHANGES_CTE + f""",
+timed AS (
+  SELECT *, max(executeTime) OVER (ORDER BY logfilename, logfileoffset, rowIndex
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM keyed),
+steps AS (
+  SELECT {_int(_get('userId'))} AS userId, key AS orderId, logfilename, logfileoffset, rowIndex, executeTime,
+         eventType = 'insert' AS made, eventType = 'update' AND {_int(_get('orderStatus'), 'INTEGER')} = 0 AS settled
+  FROM timed WHERE tableName = 'shop_orders' AND key IS NOT NULL AND coalesce(executeTime >= seen - 2000, true)),
+judged AS (
+  SELECT *, min(executeTime) FILTER (settled) OVER (
+    PARTITION BY userId ORDER BY executeTime, logfilename, logfileoffset, rowIndex
+    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) - executeTime AS waited
+  FROM steps WHERE userId IS NOT NULL)
+SELECT userId, orderId, logfilename, logfileoffset, rowIndex, executeTime,
+       CASE WHEN waited < 900000 THEN 'paid' WHEN executeTime + 900000 <= 1796083200000 THEN 'timed_out' ELSE 'pending' END
+FROM judged WHERE made
+"""
+
+TRAFFIC_BY_HOUR_SQL = CLICKS_CTE + """
+SELECT date_trunc('hour', to_timestamp(timestamp / 1000) AT TIME ZONE 'UTC'), count(*), count(DISTINCT uid)
+FROM clicks WHERE uid NOT IN (SELECT uid FROM crawler_visitors) GROUP BY 1
+"""
+
+REFERENCE_SQL.update({"user_payment_outcomes": USER_PAYMENT_OUTCOMES_SQL, "traffic_by_hour": TRAFFIC_BY_HOUR_SQL})

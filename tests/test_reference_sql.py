@@ -62,6 +62,8 @@ JOBS = {
     "goods_wide_stream": details.goods_wide,
     "cart_hot_goods": events.cart_hot_goods,
     "review_scores": events.review_scores,
+    "traffic_by_hour": events.traffic_by_hour,
+    "user_payment_outcomes": patterns.user_payment_outcomes,
 }
 
 
