@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.session import checkpoint_root
+from martflow.streaming.state import KeyedTable
 from martflow.operators.changes import (DIMENSION_KEYS, POSITION, ROW_EVENTS,
                                         accepted_changes, position)
 from martflow.functions.text import text_to_double, text_to_int, text_to_long
@@ -88,16 +89,16 @@ def write_snapshot(loaded: DataFrame, target_dir: str, load_id: int) -> DataFram
     """Write loaded rows into the target by key; keys already in the target
     and absent from this load are kept (a load never deletes).
 
-    The target is a bucketed table: a load rewrites only the buckets its
-    keys fall in.  Returns the target after the load.
+    The target is a keyed table: a load writes only its own rows, and readers
+    take the newest for each key.  Returns the target after the load.
     """
-    from martflow.streaming.state import BucketedTable
-    target = BucketedTable(loaded.sparkSession, target_dir, SNAPSHOT_SCHEMA, ["tableName", "key"])
-    newest = lambda rows: (rows.groupBy("tableName", "key")
-                           .agg(F.max_by(F.struct("fields", "loadId"), F.col("loadId")).alias("_r"))
-                           .select("tableName", "key", "_r.fields", "_r.loadId"))
-    target.merge(loaded.select("tableName", "key", "fields", F.lit(load_id).cast("bigint").alias("loadId")),
-                 load_id, newest)
+    def newest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("tableName", "key")
+                .agg(F.max_by(F.struct("fields", "loadId"), F.col("loadId")).alias("_r"))
+                .select("tableName", "key", "_r.fields", "_r.loadId"))
+
+    target = KeyedTable(loaded.sparkSession, target_dir, SNAPSHOT_SCHEMA, newest)
+    target.append(loaded.select("tableName", "key", "fields", F.lit(load_id).cast("bigint").alias("loadId")), load_id)
     return target.read().drop("loadId")
 
 

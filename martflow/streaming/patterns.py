@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.functions.text import text_to_int
 from martflow.operators import changes as ch
 from martflow.operators import patterns as pt
-from martflow.streaming.state import BatchOutput, BucketedTable, VersionedTable
+from martflow.streaming.state import BatchOutput, KeyedTable, VersionedTable
 from martflow.streaming.warehouse import deduplicated_entries
 
 def _last_rows(df: DataFrame, keys, order_cols, n: int) -> DataFrame:
@@ -68,18 +68,15 @@ class _PatternJob:
         self.hold = HeldRows(spark, f"{work_dir}/state/held", schema, self.time_col, delay_ms)
         self.schema = schema
 
-    def tail(self, name: str, schema: str) -> BucketedTable:
-        """Last rows per key, in hash buckets: a batch touches only the
-        buckets of the keys it releases."""
-        return BucketedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema, list(self.keys))
+    def tail(self, name: str, schema: str, n: int) -> KeyedTable:
+        """The last ``n`` released rows of each key."""
+        return KeyedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema,
+                          lambda rows: _last_rows(rows, self.keys, self.order_cols, n))
 
-    def tail_for(self, tail: BucketedTable, rows: DataFrame, batch_id: int | None) -> DataFrame:
+    def tail_for(self, tail: KeyedTable, rows: DataFrame, batch_id: int | None) -> DataFrame:
         """Stored tails of the keys present in ``rows``."""
-        touched = {r[0] for r in rows.select(tail.bucket()).distinct().collect()}
-        return tail.read(before=batch_id, only=touched)
-
-    def keep_tail(self, tail: BucketedTable, released: DataFrame, batch_id: int, n: int) -> None:
-        tail.merge(released, batch_id, lambda rows: _last_rows(rows, self.keys, self.order_cols, n))
+        return tail.combine(tail.rows(batch_id).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+                            .select(*[f.name for f in tail.rows(batch_id).schema]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         released = self.hold.release(self.prepare(batch), batch_id).persist()
@@ -107,7 +104,7 @@ class LoginFailureStreamJob(_PatternJob):
     def __init__(self, spark, work_dir, within_ms: int = 2000, delay_ms: int = 60_000):
         super().__init__(spark, work_dir, ACTIVITY_SCHEMA, delay_ms)
         self.within_ms = within_ms
-        self.logins = self.tail("logins", ACTIVITY_SCHEMA)
+        self.logins = self.tail("logins", ACTIVITY_SCHEMA, 1)
         self.out = BatchOutput(spark, f"{work_dir}/topics/login_failures",
                                "userId bigint, event_seq bigint, ip string, eventTime bigint, firstTime bigint")
 
@@ -121,7 +118,7 @@ class LoginFailureStreamJob(_PatternJob):
 
     def evaluate(self, released, batch_id):
         self.out.write(self.find(released, batch_id), batch_id)
-        self.keep_tail(self.logins, released, batch_id, 1)
+        self.logins.append(released, batch_id)
 
 
 class MessageAlertStreamJob(_PatternJob):
@@ -131,8 +128,8 @@ class MessageAlertStreamJob(_PatternJob):
                  within_ms: int = 10_000, delay_ms: int = 60_000):
         super().__init__(spark, work_dir, ACTIVITY_SCHEMA, delay_ms)
         self.word, self.n, self.within_ms = word, n, within_ms
-        self.keyword_tail = self.tail("keyword", ACTIVITY_SCHEMA)
-        self.repeat_tail = self.tail("repeat", ACTIVITY_SCHEMA)
+        self.keyword_tail = self.tail("keyword", ACTIVITY_SCHEMA, n - 1)
+        self.repeat_tail = self.tail("repeat", ACTIVITY_SCHEMA, n - 1)
         self.out = BatchOutput(spark, f"{work_dir}/topics/message_alerts",
                                "rule string, userId bigint, event_seq bigint, eventTime bigint")
 
@@ -153,8 +150,8 @@ class MessageAlertStreamJob(_PatternJob):
 
     def evaluate(self, released, batch_id):
         self.out.write(self.find(released, batch_id), batch_id)
-        self.keep_tail(self.keyword_tail, released.filter(F.col("msg") == self.word), batch_id, self.n - 1)
-        self.keep_tail(self.repeat_tail, released, batch_id, self.n - 1)
+        self.keyword_tail.append(released.filter(F.col("msg") == self.word), batch_id)
+        self.repeat_tail.append(released, batch_id)
 
 
 RACK_SCHEMA = ("event_seq bigint, rackID int, kind string, temperature double, "
@@ -172,8 +169,8 @@ class RackAlertStreamJob(_PatternJob):
                  alert_within_ms: int = 20_000, delay_ms: int = 60_000):
         super().__init__(spark, work_dir, RACK_SCHEMA, delay_ms)
         self.limit, self.warn_within, self.alert_within = limit, warn_within_ms, alert_within_ms
-        self.event_tail = self.tail("events", RACK_SCHEMA)
-        self.warning_tail = self.tail("warnings", WARNING_SCHEMA)
+        self.event_tail = self.tail("events", RACK_SCHEMA, 1)
+        self.warning_tail = self.tail("warnings", WARNING_SCHEMA, 1)
         self.warnings = BatchOutput(spark, f"{work_dir}/topics/rack_warnings", WARNING_SCHEMA)
         self.out = BatchOutput(spark, f"{work_dir}/topics/rack_alerts",
                                   "rackID int, event_seq bigint, timestamp bigint")
@@ -196,8 +193,8 @@ class RackAlertStreamJob(_PatternJob):
         new_warnings = self.find_warnings(released, batch_id).persist()
         self.warnings.write(new_warnings, batch_id)
         self.out.write(self.find(released, batch_id, new_warnings), batch_id)
-        self.keep_tail(self.event_tail, released, batch_id, 1)
-        self.keep_tail(self.warning_tail, new_warnings, batch_id, 1)
+        self.event_tail.append(released, batch_id)
+        self.warning_tail.append(new_warnings, batch_id)
         new_warnings.unpersist()
 
 

@@ -9,13 +9,14 @@ read is ever overwritten, and no earlier file is deleted.
 ``BatchOutput`` keeps each micro-batch's output (topics, quarantine).
 ``VersionedTable`` holds small state carried between micro-batches: batch
 ``n`` reads the newest complete version before ``n`` and writes version
-``n``.  ``BucketedTable`` holds keyed state in hash buckets and rewrites
-only the buckets a batch touches.
+``n``.  ``KeyedTable`` holds keyed state as a log of changes, so a batch
+writes only what it changed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,55 +132,39 @@ class VersionedTable:
         w.parquet(_attempt(self.path, "v=", batch_id))
 
 
-def schema_of(df: DataFrame) -> StructType:
-    return df.schema
+class KeyedTable:
+    """Keyed state kept as a log: a micro-batch appends only its own rows.
 
-
-class BucketedTable:
-    """Keyed state in hash buckets; a micro-batch rewrites only the buckets
-    its keys fall in.
-
-    Layout: ``<path>/v=<batch>/_bucket=<b>/``.  A reader takes, for every
-    bucket, the newest complete version that holds it, so untouched buckets
-    are never copied and a re-run batch rewrites exactly its own version.
+    ``combine`` reduces any rows to the current ones for each key (the latest,
+    say), and gives the same result however the rows were grouped before.  It
+    runs over each batch's rows and again on reading.  Every ``compact_every``
+    batches the current rows are written out, and older batches are no longer
+    read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
-                 keys, buckets: int = 64):
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 50):
         self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.buckets = list(keys), buckets
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _paths(self, before: int | None, only=None) -> list[str]:
-        latest = {}
-        for n, vpath in _children(self.spark, self.path, "v="):
-            if before is not None and n >= before:
-                continue
-            fs, p, _ = _fs(self.spark, vpath)
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("_bucket="):
-                    b = int(name.split("=", 1)[1])
-                    if only is None or b in only:
-                        latest[b] = st.getPath().toString()
-        return [latest[b] for b in sorted(latest)]
-
-    def read(self, before: int | None = None, only=None) -> DataFrame:
-        paths = self._paths(before, only)
+        self.combine, self.compact_every = combine, compact_every
+
+    def _paths(self, before: int | None) -> list[str]:
+        known = lambda prefix: [(n, p) for n, p in _children(self.spark, self.path, prefix) if before is None or n < before]
+        whole = known("all=")[-1:]
+        return [p for _, p in whole] + [p for n, p in known("v=") if not whole or n > whole[0][0]]
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """All rows still stored, superseded ones among them."""
+        paths = self._paths(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, updates: DataFrame, batch_id: int, combine) -> None:
-        """Write version ``batch_id``: ``combine(old rows ∪ updates)`` for the
-        touched buckets only."""
-        updates = updates.withColumn("_bucket", self.bucket()).persist()
-        try:
-            touched = {r[0] for r in updates.select("_bucket").distinct().collect()}
-            old = self.read(before=batch_id, only=touched).withColumn("_bucket", self.bucket())
-            merged = combine(old.unionByName(updates.select(*old.columns))).withColumn("_bucket", self.bucket())
-            merged.write.partitionBy("_bucket").parquet(_attempt(self.path, "v=", batch_id))
-        finally:
-            updates.unpersist()
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current rows, as of the batches before ``before``."""
+        return self.combine(self.rows(before))
+
+    def append(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        self.combine(updates).write.parquet(_attempt(self.path, "v=", batch_id))
+        if len(self._paths(batch_id + 1)) > self.compact_every:
+            self.read(batch_id + 1).write.parquet(_attempt(self.path, "all=", batch_id))

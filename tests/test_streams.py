@@ -155,3 +155,19 @@ def test_traffic_and_rollup_streams(spark, sf001, topic_dir):
               work + "/ck").awaitTermination()
     assert rows(job.result()) == rows(event_jobs.daily_traffic(spark, sf001))
     assert rows(sj.order_rollup_stream(spark, sf001)) == rows(order_jobs.order_rollup(spark, sf001))
+
+
+def test_keyed_table_writes_only_what_a_batch_changes(spark):
+    from martflow.streaming.state import KeyedTable
+    path = tempfile.mkdtemp(prefix="run-keyed-")
+    latest = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = KeyedTable(spark, path, "k bigint, v bigint", latest, compact_every=3)
+    table.append(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).cast("long").alias("v")), 0)
+    for batch in range(1, 6):
+        table.append(spark.createDataFrame([(batch, batch), (7, batch)], "k bigint, v bigint"), batch)
+        written = [d for d in os.listdir(path) if d.startswith(f"v={batch:012d}")]
+        assert spark.read.parquet(*[f"{path}/{d}" for d in written]).count() == 2
+    assert any(d.startswith("all=") for d in os.listdir(path))
+    now = {r.k: r.v for r in table.read().collect()}
+    assert len(now) == 1000 and [now[k] for k in (0, 1, 5, 7)] == [0, 1, 5, 5]
+    assert {r.k: r.v for r in table.read(before=3).collect()}[7] == 2
