@@ -9,7 +9,7 @@ only how much is computed, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,7 @@ SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
 
 
-def bound(value: Column, use) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` names it.
 
     Inside a lambda Spark would otherwise compute it again for every element.
@@ -79,7 +79,7 @@ class Rule:
     """A named test: true for documents to reject.  It gets the text and its words."""
 
     name: str
-    rejects: object
+    rejects: Callable[[Column, Column], Column]
 
     def __call__(self, text: Column, words: Column) -> Column:
         return F.coalesce(self.rejects(text, words), F.lit(False))
@@ -137,10 +137,10 @@ def estimate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, rows: in
 
 def first_rejection(rules: Sequence[Rule], text: Column, words: Column) -> Column:
     """Name of the first rule that rejects a document, else null; later rules are then not computed."""
-    tests = F
-    for rule in rules:
-        tests = tests.when(rule(text, words), F.lit(rule.name))
-    return tests.otherwise(F.lit(None).cast("string"))
+    first = F.lit(None).cast("string")
+    for rule in reversed(rules):
+        first = F.when(rule(text, words), F.lit(rule.name)).otherwise(first)
+    return first
 
 
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
