@@ -222,15 +222,16 @@ def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_word
 def drop_near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
-    Of rows with the same doc_id one stays.  Rows without doc_id stay only
-    if their group has no other.
+    Of rows with the same doc_id one stays.  Rows without doc_id are neither
+    compared nor dropped.
     """
-    groups = near_duplicates(documents, max_bits, shingle_words)
+    named = documents.filter("doc_id is not null")
     kept, copy = unused_name(documents, "kept_id"), unused_name(documents, "copy_number")
-    ids = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(kept)).distinct()
+    ids = near_duplicates(named, max_bits, shingle_words).select(F.col("component_id").alias(kept)).distinct()
     same = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (documents.join(ids, documents["doc_id"].eqNullSafe(F.col(kept)), "left_semi")
-            .withColumn(copy, F.row_number().over(same)).filter(F.col(copy) == 1).select(*documents.columns))
+    first = (named.join(ids, named["doc_id"] == F.col(kept), "left_semi")
+             .withColumn(copy, F.row_number().over(same)).filter(F.col(copy) == 1).select(*documents.columns))
+    return first.unionByName(documents.filter("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

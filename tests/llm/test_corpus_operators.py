@@ -273,3 +273,25 @@ def test_pipeline_stages(spark, documents):
             assert result.columns == documents.columns
             docs = result.cache()
     assert 0 < docs.count() and result.count() > 0
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    """Every operator returns a row for each of them; what they hold is as the docstrings say."""
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, text), (None, text), (None, "other words here"), (5, text), (5, text), (7, text), (8, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None, None) for i, t in rows], SCHEMA)
+    groups = Counter(tuple(r)[::2] for r in simhash.near_duplicates(docs).collect())
+    assert groups == {(None, 5): 2, (5, 5): 2, (7, 5): 1, (8, 8): 1, (None, None): 1}
+    assert sorted((r.doc_id is None, r.text != text) for r in simhash.drop_near_duplicates(docs).collect()) == [
+        (False, False), (False, True), (True, False), (True, False), (True, True)]
+    assert language.identify(docs, {}).count() == mixing.mixing_plan(docs).count() == quality.quality_report(docs).count() == 7
+    assert mixing.mix_sources(docs).count() >= 7
+    words = Counter((r.doc_id, r.n_removed) for r in substrings.drop_repeated_words(docs).collect())
+    assert words == {(None, 0): 3, (5, 0): 2, (7, 60): 1, (8, 0): 1}
+    cut = Counter((r.doc_id, r.n_spans) for r in suffixes.repeated_bytes(docs).collect())
+    assert cut == {(None, 0): 3, (5, 0): 2, (7, 1): 1, (8, 0): 1}
+    assert packing.pack_documents(docs).count() == 7
+    shards = sharding.assign_shards(docs, 2).collect()
+    assert len(shards) == 7 and all(r.shard in (0, 1) for r in shards)
+    web = spark.createDataFrame([(None, None, None), (1, None, "<p>x"), (1, None, "<p>x")], "page_id long, url string, html string")
+    assert sorted(r.text for r in pages.extract_text(web).collect()) == ["", "x", "x"]
