@@ -9,8 +9,6 @@ from martflow.session import scratch_dir
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 SPACES = r"[\x20\x09-\x0D]+"
-#: The same six characters as bytes, the ones ``bytes.split`` splits on.
-SPACE_BYTES = b" \t\n\r\x0b\x0c"
 
 
 def words_of(text: Column) -> Column:
