@@ -1,6 +1,5 @@
 """Change-log normalisation, dimension sync and envelopes on small logs."""
 
-from pyspark.sql import functions as F
 
 from martflow.operators import changes as ch
 from martflow.operators import dimensions as dim
