@@ -34,6 +34,8 @@ from martflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
+#: Documents whose tokens a task holds at a time.
+DOCUMENTS_AT_ONCE = 256
 #: Pieces that are packed together in one task.
 GROUP_SIZE = 32_768
 
@@ -103,7 +105,7 @@ def tokenized_pieces(documents: DataFrame, tokens: int = 1024, tokenizer_dir: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         encode = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        for batch in batches:
+        for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4")
@@ -113,8 +115,8 @@ def tokenized_pieces(documents: DataFrame, tokens: int = 1024, tokenizer_dir: st
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(data), data))
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            for i in range(0, len(rows), 4096):
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 4096]), kinds)], names)
+            for i in range(0, len(rows), 1024):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 1024]), kinds)], names)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
                             ).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
