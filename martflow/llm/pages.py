@@ -21,6 +21,8 @@ from martflow.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Never shown by a browser that runs scripts.
 UNSEEN = frozenset("head title script style template noscript datalist iframe object audio video canvas svg".split())
+#: A head ends at any other opening tag, and at text.
+IN_HEAD = frozenset("title meta link style script base noscript noframes template".split())
 #: A blank line before and after, or only a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote ul ol dl table pre figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("""address article aside body details dd div dt figcaption footer form header html
@@ -70,9 +72,16 @@ class TreeBuilder(HTMLParser):
         while last and len(self.path) > last:
             self.open[self.path.pop().tag] -= 1
 
+    def _end_head(self) -> None:
+        """Close a head that the next node stands directly in but does not belong to."""
+        if self.path[-1].tag == "head":
+            self.open[self.path.pop().tag] -= 1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in CLOSES_P:
             self._end({"p"}, {"td", "th", "table", "button", "object"})
         if tag in ENDS:
@@ -102,6 +111,8 @@ class TreeBuilder(HTMLParser):
                 if _HIDING.search(body):
                     self.hiding.update(s.strip() for s in selectors.split(","))
         else:
+            if data.strip(" \t\n\r\f"):
+                self._end_head()
             self.path[-1].children.append(data)
 
     def parse_html_declaration(self, i: int) -> int:

@@ -228,6 +228,15 @@ def test_page_layout():
     assert pages.visible_text("<div>" * 30_000 + "deep") == "deep"
 
 
+def test_a_head_left_open_hides_no_text():
+    head = "<html><head>\n<meta charset=utf-8><title>no</title>\n<style>.off {display: none}</style><script>no()</script>"
+    assert pages.visible_text(head + "<body class=a><p>x<p class=off>no") == "x"
+    assert pages.visible_text(head + "<p>x") == "x"
+    assert pages.visible_text(head + "\n bare <b>text</b>") == "bare text"
+    assert pages.visible_text(head + "<noscript><p>no</noscript><template>no</template></head><body>x") == "x"
+    assert pages.visible_text(head + "<img src=a></head>x") == "x"
+
+
 def test_packing_round_trip(documents, empty):
     pieces = packing.tokenized_pieces(documents).collect()
     placed = packing.pack_documents(documents).collect()
