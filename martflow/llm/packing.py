@@ -33,6 +33,8 @@ from martflow.sources.tables import read_table
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Texts that are one token wherever they stand; the vocabulary's file leaves them out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 2
 #: Documents whose tokens a task holds at a time.
 DOCUMENTS_AT_ONCE = 256
@@ -104,11 +106,11 @@ def tokenized_pieces(documents: DataFrame, tokens: int = 1024, tokenizer_dir: st
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        encode = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
         for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 bounds = [0, *range(len(ids) % tokens or tokens, len(ids) + 1, tokens)] if len(ids) > tokens else [0, len(ids)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     data = ids[a:b].tobytes()

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up tables with odd rows."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martflow.llm import (
     language, mixing, neighbours, packing, pages, quality, sharding, simhash, substrings, suffixes)
@@ -249,6 +251,16 @@ def test_packing_round_trip(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_token_ids_equal_the_vocabulary_s_own(spark):
+    """Made-up texts that hold the vocabulary's special token, whole and in part."""
+    texts = ["<|endoftext|>", "one<|endoftext|> two", " <|endoftext|><|endoftext|>\n", "<|endoftext|", "<| endoftext |> don't  漢 1234"]
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.tokenized_pieces(docs).collect()}
+    assert got == {i: [*own.encode(t, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for i, t in enumerate(texts)}
+    assert got[0] == [50256, packing.END_OF_DOCUMENT]
+
+
 def test_packing_obeys_every_limit():
     lengths = np.random.default_rng(4).integers(1, 400, 2000)
     limits = packing.Limits(tokens=1024, documents=4, attention=300_000)
