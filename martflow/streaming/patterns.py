@@ -1,97 +1,107 @@
 """Pattern streams: login failures, message alerts, rack alerts, payment
 timeouts.
 
-Each micro-batch adds its events to the rows still held back.  Rows whose
-event time is behind the watermark (greatest time seen minus
-``delay_ms``) are released in (time, sequence) order and run through the
-same rules as the batch jobs, together with the last rows already released
-for each key (the tail), so a match spanning micro-batches is found.  Held
-rows and tails are state tables versioned by batch id.  ``result`` adds what
-the rows still held would give if no more input came; it stores nothing, so
-a stream can be read at any time and then go on.
+Alerts on activity and racks equal the batch jobs' for any order of arrival.
+Spark's state store keeps the readings of each key in blocks of time.  A
+micro-batch judges the blocks its readings touch by the same rules as the
+batch jobs, with and without the new readings, and publishes the difference:
+``change`` is 1 for an alert that is raised and -1 for one that a late reading
+withdraws.  ``result`` gives the alerts that stand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martflow.functions.text import text_to_int
 from martflow.operators import changes as ch
 from martflow.operators import patterns as pt
-from martflow.streaming.state import BatchOutput, KeyedTable, VersionedTable
+from martflow.streaming.state import BatchOutput, VersionedTable, use_disk_state
 from martflow.streaming.warehouse import deduplicated_entries
 
-def _last_rows(df: DataFrame, keys, order_cols, n: int) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order_cols])
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
 
+#: Readings of a key are stored in blocks of this length, or of a rule's reach if that is longer.
+BLOCK_MS = 300_000
 
-class HeldRows:
-    """Rows held until the watermark, and the watermark clock."""
 
-    def __init__(self, spark: SparkSession, path: str, schema, time_col: str, delay_ms: int):
-        self.spark, self.time_col, self.delay_ms = spark, time_col, delay_ms
-        self.held = VersionedTable(spark, f"{path}/held", schema)
-        self.clock = VersionedTable(spark, f"{path}/clock", "maxTime bigint")
+def _add_readings(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Store a block's new readings (JSON, one a line) and return all it has."""
+    fresh = [row for batch in batches for row in batch["reading"]]
+    stored = state.get[0].split("\n") if state.exists else []
+    state.update(("\n".join(stored + fresh),))
+    yield pd.DataFrame({"block": key[-1], "reading": stored + fresh, "fresh": [False] * len(stored) + [True] * len(fresh)})
 
-    def release(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows now behind the watermark; the rest are held for later."""
-        prev = self.clock.read(before=batch_id).agg(F.max("maxTime")).first()[0]
-        now = rows.agg(F.max(self.time_col)).first()[0]
-        clock = max([t for t in (prev, now) if t is not None], default=None)
-        pool = self.held.read(before=batch_id).unionByName(rows)
-        t = F.col(self.time_col)
-        if clock is None:
-            released, kept = pool.limit(0), pool
-        else:
-            limit = F.lit(clock - self.delay_ms)
-            released, kept = pool.filter(t < limit), pool.filter(t >= limit)
-        self.held.write(kept, batch_id)
-        self.clock.write(self.spark.createDataFrame([(clock,)], "maxTime bigint"), batch_id)
-        return released
+
+def _net(changes: DataFrame) -> DataFrame:
+    """Add up the changes of equal alerts; those that cancel out are left out."""
+    columns = [c for c in changes.columns if c != "change"]
+    return changes.groupBy(*columns).agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
 
 
-def _without(df: DataFrame, tail: DataFrame, seq: str = "event_seq") -> DataFrame:
-    return df.join(tail.select(seq), seq, "left_anti")
+def _standing(topic: BatchOutput) -> DataFrame:
+    """The alerts of a topic that have not been withdrawn."""
+    return _net(topic.read()).withColumn("change", F.explode(F.array_repeat(F.lit(1), F.col("change").cast("int")))).drop("change")
 
 
 class _PatternJob:
+    """Subclasses name the key and time columns and the rules.
+
+    ``reach_ms`` is how far back from a reading its rules look.
+    """
     time_col = "eventTime"
-    order_cols = ("eventTime", "event_seq")
-    keys = ("userId",)
+    key = "userId"
 
-    def __init__(self, spark: SparkSession, work_dir: str, schema: str, delay_ms: int):
-        self.spark = spark
-        self.work_dir = work_dir
-        self.hold = HeldRows(spark, f"{work_dir}/state/held", schema, self.time_col, delay_ms)
-        self.schema = schema
+    def __init__(self, spark: SparkSession, schema: str, reach_ms: int):
+        self.spark, self.schema, self.reach_ms = spark, schema, reach_ms
+        self.block_ms = max(BLOCK_MS, reach_ms)
 
-    def tail(self, name: str, schema: str, n: int) -> KeyedTable:
-        """The last ``n`` released rows of each key."""
-        return KeyedTable(self.spark, f"{self.work_dir}/state/tail_{name}", schema,
-                          lambda rows: _last_rows(rows, self.keys, self.order_cols, n))
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.select(*[c.split()[0] for c in self.schema.split(", ")])
 
-    def tail_for(self, tail: KeyedTable, rows: DataFrame, batch_id: int | None) -> DataFrame:
-        """Stored tails of the keys present in ``rows``."""
-        return tail.combine(tail.rows(batch_id).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-                            .select(*[f.name for f in tail.rows(batch_id).schema]))
+    def rules(self, readings: DataFrame) -> list[tuple[BatchOutput, DataFrame]]:
+        """Each topic with the alerts that ``readings`` give."""
+        raise NotImplementedError
+
+    def block(self) -> Column:
+        return F.floor(F.col(self.time_col) / F.lit(self.block_ms))
+
+    def neighbourhoods(self, events: DataFrame) -> DataFrame:
+        """All readings of the blocks that new events fall into or can be seen from."""
+        seen_from_next = F.pmod(F.col(self.time_col), F.lit(self.block_ms)) >= self.block_ms - self.reach_ms
+        blocks = F.when(seen_from_next, F.array(self.block(), self.block() + 1)).otherwise(F.array(self.block()))
+        readings = self.prepare(events).filter(F.col(self.time_col).isNotNull())
+        return (readings.select(self.key, F.explode(blocks).alias("block"), F.to_json(F.struct(*readings.columns)).alias("reading"))
+                .groupBy(self.key, "block")
+                .applyInPandasWithState(_add_readings, "block long, reading string, fresh boolean", "readings string",
+                                        "append", GroupStateTimeout.NoTimeout))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        released = self.hold.release(self.prepare(batch), batch_id).persist()
-        self.evaluate(released, batch_id)
-        released.unpersist()
+        """Publish how the batch's new readings change the alerts of their blocks."""
+        change = F.when(F.col("fresh"), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
+        readings = batch.select(F.from_json("reading", self.schema).alias("_r"), "block", F.explode(change).alias("change"))
+        # every block, with (1) and without (-1) the new readings, is judged by itself, as if it were a key
+        readings = (readings.select("_r.*", "block", "change")
+                    .withColumn(self.key, F.struct(self.key, "block", "change")).drop("block", "change").persist())
+        key = F.col(self.key)
+        for topic, alerts in self.rules(readings):
+            changes = (alerts.filter(key["block"] == self.block()).withColumn("change", key["change"].cast("long"))
+                       .withColumn(self.key, key[self.key]))
+            topic.write(_net(changes), batch_id)
+        readings.unpersist()
 
     def result(self) -> DataFrame:
-        """Everything published, and what the rows still held add to it."""
-        return self.out.read().unionByName(self.find(self.hold.held.read(), None))
-
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return batch.select(*[c.split()[0] for c in self.schema.split(", ")])
+        """The alerts that all readings so far give."""
+        return _standing(self.out)
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        use_disk_state(self.spark)
+        w = self.neighbourhoods(events).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
         return w.start()
 
@@ -101,101 +111,64 @@ ACTIVITY_SCHEMA = ("event_seq bigint, userId bigint, ip string, kind string, sta
 
 
 class LoginFailureStreamJob(_PatternJob):
-    def __init__(self, spark, work_dir, within_ms: int = 2000, delay_ms: int = 60_000):
-        super().__init__(spark, work_dir, ACTIVITY_SCHEMA, delay_ms)
+    def __init__(self, spark, work_dir, within_ms: int = 2000):
+        super().__init__(spark, ACTIVITY_SCHEMA, within_ms)
         self.within_ms = within_ms
-        self.logins = self.tail("logins", ACTIVITY_SCHEMA, 1)
         self.out = BatchOutput(spark, f"{work_dir}/topics/login_failures",
-                               "userId bigint, event_seq bigint, ip string, eventTime bigint, firstTime bigint")
+                               "userId bigint, event_seq bigint, ip string, eventTime bigint, firstTime bigint, change bigint")
 
-    def prepare(self, batch):
-        return super().prepare(batch).filter(F.col("kind") == "login")
+    def prepare(self, events):
+        return super().prepare(events).filter(F.col("kind") == "login")
 
-    def find(self, released, batch_id):
-        prev_tail = self.tail_for(self.logins, released, batch_id)
-        rows = prev_tail.unionByName(released)
-        return _without(pt.consecutive_login_failures(rows, self.within_ms), prev_tail)
-
-    def evaluate(self, released, batch_id):
-        self.out.write(self.find(released, batch_id), batch_id)
-        self.logins.append(released, batch_id)
+    def rules(self, readings):
+        return [(self.out, pt.consecutive_login_failures(readings, self.within_ms))]
 
 
 class MessageAlertStreamJob(_PatternJob):
     """Keyword bursts and repeated messages, tagged by rule."""
 
-    def __init__(self, spark, work_dir, word: str = "SCAM", n: int = 5,
-                 within_ms: int = 10_000, delay_ms: int = 60_000):
-        super().__init__(spark, work_dir, ACTIVITY_SCHEMA, delay_ms)
+    def __init__(self, spark, work_dir, word: str = "SCAM", n: int = 5, within_ms: int = 10_000):
+        super().__init__(spark, ACTIVITY_SCHEMA, within_ms)
         self.word, self.n, self.within_ms = word, n, within_ms
-        self.keyword_tail = self.tail("keyword", ACTIVITY_SCHEMA, n - 1)
-        self.repeat_tail = self.tail("repeat", ACTIVITY_SCHEMA, n - 1)
         self.out = BatchOutput(spark, f"{work_dir}/topics/message_alerts",
-                               "rule string, userId bigint, event_seq bigint, eventTime bigint")
+                               "rule string, userId bigint, event_seq bigint, eventTime bigint, change bigint")
 
-    def prepare(self, batch):
-        return super().prepare(batch).filter(
+    def prepare(self, events):
+        return super().prepare(events).filter(
             (F.col("kind") == "message") & F.col("msg").isNotNull() & (F.col("msg") != ""))
 
-    def find(self, released, batch_id):
-        keyword_rows = released.filter(F.col("msg") == self.word)
-        kw_prev = self.tail_for(self.keyword_tail, keyword_rows, batch_id)
-        rp_prev = self.tail_for(self.repeat_tail, released, batch_id)
-        kw_rows = kw_prev.unionByName(keyword_rows)
-        rp_rows = rp_prev.unionByName(released)
-        keyword = _without(pt.keyword_bursts(kw_rows, self.word, self.n, self.within_ms), kw_prev)
-        repeat = _without(pt.repeated_messages(rp_rows, self.n, self.within_ms), rp_prev)
-        return (keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
-                .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
-
-    def evaluate(self, released, batch_id):
-        self.out.write(self.find(released, batch_id), batch_id)
-        self.keyword_tail.append(released.filter(F.col("msg") == self.word), batch_id)
-        self.repeat_tail.append(released, batch_id)
+    def rules(self, readings):
+        keyword = pt.keyword_bursts(readings, self.word, self.n, self.within_ms)
+        repeat = pt.repeated_messages(readings, self.n, self.within_ms)
+        return [(self.out, keyword.select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
+                 .unionByName(repeat.select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))]
 
 
 RACK_SCHEMA = ("event_seq bigint, rackID int, kind string, temperature double, "
                "voltage double, timestamp bigint")
-WARNING_SCHEMA = "rackID int, event_seq bigint, timestamp bigint, averageTemperature double"
 
 
 class RackAlertStreamJob(_PatternJob):
     """Warnings (side output) and rising-temperature alerts per rack."""
     time_col = "timestamp"
-    order_cols = ("timestamp", "event_seq")
-    keys = ("rackID",)
+    key = "rackID"
 
     def __init__(self, spark, work_dir, limit: float = 100.0, warn_within_ms: int = 10_000,
-                 alert_within_ms: int = 20_000, delay_ms: int = 60_000):
-        super().__init__(spark, work_dir, RACK_SCHEMA, delay_ms)
+                 alert_within_ms: int = 20_000):
+        super().__init__(spark, RACK_SCHEMA, warn_within_ms + alert_within_ms)
         self.limit, self.warn_within, self.alert_within = limit, warn_within_ms, alert_within_ms
-        self.event_tail = self.tail("events", RACK_SCHEMA, 1)
-        self.warning_tail = self.tail("warnings", WARNING_SCHEMA, 1)
-        self.warnings = BatchOutput(spark, f"{work_dir}/topics/rack_warnings", WARNING_SCHEMA)
+        self.warnings = BatchOutput(spark, f"{work_dir}/topics/rack_warnings",
+                                    "rackID int, event_seq bigint, timestamp bigint, averageTemperature double, change bigint")
         self.out = BatchOutput(spark, f"{work_dir}/topics/rack_alerts",
-                                  "rackID int, event_seq bigint, timestamp bigint")
-
-    def find_warnings(self, released, batch_id):
-        ev_prev = self.tail_for(self.event_tail, released, batch_id)
-        return _without(pt.temperature_warnings(ev_prev.unionByName(released), self.limit, self.warn_within), ev_prev)
+                               "rackID int, event_seq bigint, timestamp bigint, change bigint")
 
-    def find(self, released, batch_id, new_warnings=None):
-        if new_warnings is None:
-            new_warnings = self.find_warnings(released, batch_id)
-        w_prev = self.tail_for(self.warning_tail, new_warnings, batch_id)
-        return _without(pt.temperature_alerts(w_prev.unionByName(new_warnings), self.alert_within), w_prev)
+    def rules(self, readings):
+        warnings = pt.temperature_warnings(readings, self.limit, self.warn_within)
+        return [(self.warnings, warnings), (self.out, pt.temperature_alerts(warnings, self.alert_within))]
 
     def all_warnings(self) -> DataFrame:
-        """Warnings published, and those of the rows still held."""
-        return self.warnings.read().unionByName(self.find_warnings(self.hold.held.read(), None))
-
-    def evaluate(self, released, batch_id):
-        new_warnings = self.find_warnings(released, batch_id).persist()
-        self.warnings.write(new_warnings, batch_id)
-        self.out.write(self.find(released, batch_id, new_warnings), batch_id)
-        self.event_tail.append(released, batch_id)
-        self.warning_tail.append(new_warnings, batch_id)
-        new_warnings.unpersist()
+        """The warnings that all readings so far give."""
+        return _standing(self.warnings)
 
 
 ORDER_EVENT_SCHEMA = ("orderId bigint, orderStatus int, executeTime bigint, logfilename string, "

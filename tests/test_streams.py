@@ -62,17 +62,17 @@ def test_pattern_streams_across_cuts(spark, sf001, topic_dir):
     work = tempfile.mkdtemp(prefix="run-work-")
     from martflow.streaming import patterns as spt
     from martflow.streaming.sources import stream_topic
-    login = spt.LoginFailureStreamJob(spark, work + "/login", delay_ms=5_000)
+    login = spt.LoginFailureStreamJob(spark, work + "/login")
     login.start(stream_topic(spark, topic_dir, "user_activity", max_files_per_trigger=1),
                 work + "/ck_login").awaitTermination()
     assert rows(login.result()) == rows(pt.consecutive_login_failures(activity))
-    msgs = spt.MessageAlertStreamJob(spark, work + "/msgs", delay_ms=5_000)
+    msgs = spt.MessageAlertStreamJob(spark, work + "/msgs")
     msgs.start(stream_topic(spark, topic_dir, "user_activity", max_files_per_trigger=1),
                work + "/ck_msgs").awaitTermination()
     want = (pt.keyword_bursts(activity).select(F.lit("keyword").alias("rule"), "userId", "event_seq", "eventTime")
             .unionByName(pt.repeated_messages(activity).select(F.lit("repeat").alias("rule"), "userId", "event_seq", "eventTime")))
     assert rows(msgs.result()) == rows(want)
-    rack = spt.RackAlertStreamJob(spark, work + "/rack", delay_ms=5_000)
+    rack = spt.RackAlertStreamJob(spark, work + "/rack")
     rack.start(stream_topic(spark, topic_dir, "rack_events", max_files_per_trigger=1),
                work + "/ck_rack").awaitTermination()
     warnings = pt.temperature_warnings(racks)
@@ -80,6 +80,33 @@ def test_pattern_streams_across_cuts(spark, sf001, topic_dir):
     assert rows(rack.result()) == rows(pt.temperature_alerts(warnings))
 
 
+def test_pattern_streams_correct_alerts_for_late_and_misdated_readings(spark):
+    """Made-up readings in three micro-batches: one is dated a year ahead, and the later ones come five minutes late."""
+    from martflow.streaming import patterns as spt
+    from martflow.streaming.sources import stream_topic
+    work = tempfile.mkdtemp(prefix="run-late-")
+    start, late, year = 1_795_000_199_000, 300_000, 365 * 86_400_000  # blocks of five minutes change a second later
+    logins = [(0, "fail"), (1500, "fail"), (late, "fail"), (year, "fail"), (700, "ok"), (late + 900, "fail"), (2900, "fail"), (1800, "fail")]
+    activity = [(i, 1, "ip", "login", status, None, start + t) for i, (t, status) in enumerate(logins)]
+    texts = [(0, "SCAM"), (400, "SCAM"), (1200, "SCAM"), (1600, "SCAM"), (2000, "SCAM"), (year, "SCAM"), (late, "x"), (1400, "x"), (800, "SCAM")]
+    activity += [(100 + i, 1, "ip", "message", None, msg, start + t) for i, (t, msg) in enumerate(texts)]
+    heat = [(0, 101.0), (2000, 103.0), (4000, 105.0), (year, 101.0), (late, 101.0), (3000, 90.0), (5000, 107.0), (6000, 109.0), (-1000, 120.0)]
+    racks = [(i, 1, "temperature", t, 1.0, start + at) for i, (at, t) in enumerate(heat)]
+    for table, rows_in, schema in (("user_activity", activity, spt.ACTIVITY_SCHEMA), ("rack_events", racks, spt.RACK_SCHEMA)):
+        for first, end in ((0, 4), (4, 7), (7, 10)):
+            part = [r for r in rows_in if first <= r[0] % 100 < end]
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{work}/in/{table}-{first}.parquet")
+    activity, racks = spark.createDataFrame(activity, spt.ACTIVITY_SCHEMA), spark.createDataFrame(racks, spt.RACK_SCHEMA)
+    jobs = [(spt.LoginFailureStreamJob, "user_activity", pt.consecutive_login_failures(activity)),
+            (spt.MessageAlertStreamJob, "user_activity", pt.keyword_bursts(activity).select(F.lit("keyword"), "userId", "event_seq", "eventTime")
+             .union(pt.repeated_messages(activity).select(F.lit("repeat"), "userId", "event_seq", "eventTime"))),
+            (spt.RackAlertStreamJob, "rack_events", pt.temperature_alerts(pt.temperature_warnings(racks)))]
+    for kind, table, want in jobs:
+        job = kind(spark, f"{work}/{kind.__name__}")
+        job.start(stream_topic(spark, f"{work}/in", table, max_files_per_trigger=1), f"{work}/ck_{kind.__name__}").awaitTermination()
+        assert rows(want) and rows(job.result()) == rows(want)
+
+
 def test_pattern_streams_resume_after_a_restart(spark, sf001, topic_dir):
     work = tempfile.mkdtemp(prefix="run-work-")
     jobs = {"login_failures_stream": "user_activity", "message_alerts_stream": "user_activity", "rack_alerts_stream": "rack_events"}
