@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.common import unused_name, written
@@ -62,16 +62,20 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * set_in > len(starts), bitorder="little").view(np.uint64)[0])
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (its 64 bits as a long) of every row."""
+    """doc_id, a hash of the text and fingerprint (its 64 bits as a long) of every row."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([simhash(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                            ).mapInArrow(hashed, "doc_id long, fingerprint long")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                            _text_hash().alias("text_hash")).mapInArrow(hashed, "doc_id long, text_hash long, fingerprint long")
 
 
 def _masks(blocks: int) -> list[np.uint64]:
@@ -196,6 +200,21 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS
             .groupBy("shard").applyInPandas(link, "a long, b long"))
 
 
+#: Stands for a null doc_id, so that it comes last.
+_NO_ID = (1 << 63) - 1
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every fingerprint with its component and its first row's doc_id and text_hash."""
+    row = F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text_hash")
+    distinct = written(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    # a doc_id may be missing or stand for several texts, so the graph is built on the fingerprints themselves
+    links = near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+    groups = connected_components(links, "near-duplicate-links")
+    return written(distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "near-duplicate-groups")
+
+
 def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -206,15 +225,8 @@ def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_word
     that has only such rows gets a null component_id.
     """
     prints = written(fingerprints(documents, shingle_words), "fingerprints")
-    last = F.lit((1 << 63) - 1)
-    distinct = written(prints.groupBy("fingerprint").agg(F.min(F.coalesce("doc_id", last)).alias("id")), "distinct-fingerprints")
-    # ids of rows without doc_id are no longer distinct, so the graph is built on the fingerprints themselves
-    links = near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
-    groups = connected_components(links, "near-duplicate-links")
-    member = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
-    member = written(member, "near-duplicate-groups")
-    first = member.groupBy("component").agg(F.nullif(F.min("id"), last).alias("component_id"))
+    member = _groups(prints, max_bits)
+    first = member.groupBy("component").agg(F.nullif(F.min("first.doc_id"), F.lit(_NO_ID)).alias("component_id"))
     return (prints.join(member.join(first, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
@@ -222,14 +234,16 @@ def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_word
 def drop_near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
-    Of rows with the same doc_id one stays.  Rows without doc_id are neither
-    compared nor dropped.
+    Of different texts with that doc_id the one with the smallest hash stays.
+    Rows without doc_id are neither compared nor dropped.
     """
     named = documents.filter("doc_id is not null")
-    kept, copy = unused_name(documents, "kept_id"), unused_name(documents, "copy_number")
-    ids = near_duplicates(named, max_bits, shingle_words).select(F.col("component_id").alias(kept)).distinct()
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    first = (named.join(ids, named["doc_id"] == F.col(kept), "left_semi")
+    kept, kept_hash, copy = (unused_name(documents, n) for n in ("kept_id", "kept_hash", "copy_number"))
+    groups = _groups(written(fingerprints(named, shingle_words), "fingerprints"), max_bits)
+    rows = groups.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias(kept), F.col("first.text_hash").alias(kept_hash))
+    same = Window.partitionBy("doc_id", _text_hash()).orderBy("doc_id")
+    first = (named.join(rows, (F.col("doc_id") == F.col(kept)) & (_text_hash() == F.col(kept_hash)), "left_semi")
              .withColumn(copy, F.row_number().over(same)).filter(F.col(copy) == 1).select(*documents.columns))
     return first.unionByName(documents.filter("doc_id is null"))
 

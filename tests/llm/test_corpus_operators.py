@@ -80,6 +80,12 @@ def test_near_duplicates_equal_brute_force(documents, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in "abc"]
+    docs = spark.createDataFrame([(5, texts[0]), (5, texts[1]), (5, texts[0]), (6, texts[1]), (5, texts[2])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(5, t) for t in texts]
+
+
 def test_linking_finds_every_near_pair():
     rng = np.random.default_rng(5)
     points = rng.integers(0, 1 << 63, size=3000, dtype=np.uint64)
