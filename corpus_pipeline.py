@@ -2,7 +2,7 @@
 
 ``STAGES`` are applied in order.  What a stage returns is written as Parquet
 and read again as the documents of the next one.  All stages but the last
-return documents; the last says where each piece of them goes.
+return documents; the last gives their token ids and where each piece goes.
 """
 
 from __future__ import annotations

@@ -150,14 +150,16 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document goes.
+    """The token ids of every piece of every document, and where they go.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
-    ``tokenized_pieces`` gives the ids that belong to a piece.
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset and
+    ids.  Only lengths are packed; the ids join them by row number afterwards.
     """
-    return place_pieces(tokenized_pieces(documents, limits.tokens, tokenizer_dir).drop("ids"), limits)
+    pieces = written(tokenized_pieces(documents, limits.tokens, tokenizer_dir)
+                     .withColumn("number", F.monotonically_increasing_id()), "tokenized-pieces")
+    return place_pieces(pieces.drop("ids"), limits).join(pieces.select("number", "ids"), "number").drop("number")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Placement of all documents in sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Placement of all documents in sequences of 1024 tokens, with checksums in place of the ids."""
+    return place_pieces(tokenized_pieces(read_table(spark, folder, "documents")).drop("ids"))

@@ -249,6 +249,7 @@ def test_packing_round_trip(documents, empty):
     pieces = packing.tokenized_pieces(documents).collect()
     placed = packing.pack_documents(documents).collect()
     assert Counter((p.doc_id, p.piece, p.start, p["length"], p.ids_crc32) for p in pieces) == Counter(tuple(p)[:5] for p in placed)
+    assert Counter((p.doc_id, p.piece, bytes(p.ids)) for p in pieces) == Counter((p.doc_id, p.piece, bytes(p.ids)) for p in placed)
     ends = {}
     for p in sorted(placed, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == ends.get(p.sequence_id, 0)
