@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import dimensions as dim
+from martflow.operators import history
 from martflow.plans.changes import changes
 
 
@@ -38,3 +39,8 @@ def shop_regions(spark: SparkSession, root: str) -> DataFrame:
 def category_ancestry(spark: SparkSession, root: str) -> DataFrame:
     """Root, depth and path of every current category."""
     return dim.category_ancestry(dim.categories(sync_dimensions(spark, root)))
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every dimension row with its time of validity."""
+    return history.dimension_history(changes(spark, root))

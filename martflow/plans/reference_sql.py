@@ -911,3 +911,79 @@ FROM clicks WHERE uid NOT IN (SELECT uid FROM crawler_visitors) GROUP BY 1
 """
 
 REFERENCE_SQL.update({"user_payment_outcomes": USER_PAYMENT_OUTCOMES_SQL, "traffic_by_hour": TRAFFIC_BY_HOUR_SQL})
+
+# -- journeys ------------------------------------------------------------------
+
+VISITOR_SESSIONS_SQL = CLICKS_CTE + """,
+paused AS (SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY uid ORDER BY timestamp, topic_offset) AS pause
+           FROM clicks WHERE uid <> '-'),
+visits AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause >= 1800000) OVER (
+             PARTITION BY uid ORDER BY timestamp, topic_offset ROWS UNBOUNDED PRECEDING) AS visit FROM paused)
+SELECT uid, min(timestamp) AS startTime, max(timestamp) AS endTime, count(*) AS clicks,
+       first(requestUrl ORDER BY timestamp, topic_offset) AS landingUrl,
+       last(requestUrl ORDER BY timestamp, topic_offset) AS exitUrl,
+       first(referDomain ORDER BY timestamp, topic_offset) AS referDomain
+FROM visits GROUP BY uid, visit
+"""
+
+_ORDERED_GOODS = CHANGES_CTE + "," + _CURRENT_ORDERS + "," + _CURRENT_LINES + f""",
+users AS (SELECT {_int(_get('orderId'))} AS orderId, {_int(_get('userId'))} AS userId FROM live WHERE tableName = 'shop_orders'),
+ordered AS (
+  SELECT DISTINCT o.orderId, u.userId, l.goodsId, o.createTime, o.payTime
+  FROM current_orders o JOIN users u ON o.orderId = u.orderId JOIN current_lines l ON o.orderId = l.orderId
+  WHERE l.goodsId IS NOT NULL),
+msgs AS (SELECT DISTINCT ON (topic_offset) * FROM cart_log
+         WHERE json_valid(value) AND json_type(value) = 'OBJECT'),
+carts AS (SELECT topic_offset, {_json_text('userId')} AS userId, {_json_text('goodsId')} AS goodsId,
+                 {_MILLIS_TEXT.format(v=_json_text('addTime'))} AS addTime FROM msgs)
+"""
+
+_TIME = "try_strptime({}, '%Y-%m-%d %H:%M:%S')"
+
+CART_TO_ORDER_SQL = _ORDERED_GOODS + f"""
+SELECT c.topic_offset, any_value(c.userId) AS userId, any_value(c.goodsId) AS goodsId, any_value(c.addTime) AS addTime,
+       first(o.orderId ORDER BY {_TIME.format('o.createTime')}, o.orderId) AS orderId,
+       first(o.createTime ORDER BY {_TIME.format('o.createTime')}, o.orderId) AS orderTime
+FROM carts c LEFT JOIN ordered o ON o.userId = {_int('c.userId')} AND o.goodsId = {_int('c.goodsId')}
+  AND {_TIME.format('o.createTime')} >= {_TIME.format('c.addTime')}
+GROUP BY c.topic_offset
+"""
+
+GOODS_FUNNEL_SQL = _ORDERED_GOODS + ", click_rows AS (" + CLICKS_WIDE_SQL + f"""),
+stages AS (
+  SELECT CAST(make_timestamp(timestamp * 1000) AS DATE) AS day,
+         TRY_CAST(regexp_extract(split_part(requestUrl, '?', 1), '^/goods/([0-9]+)\\.html$', 1) AS BIGINT) AS goodsId,
+         1 AS v, 0 AS c, 0 AS o, 0 AS p FROM click_rows
+  UNION ALL SELECT CAST({_TIME.format('addTime')} AS DATE), {_int('goodsId')}, 0, 1, 0, 0 FROM carts
+  UNION ALL SELECT CAST({_TIME.format('createTime')} AS DATE), goodsId, 0, 0, 1, 0 FROM ordered
+  UNION ALL SELECT CAST({_TIME.format('payTime')} AS DATE), goodsId, 0, 0, 0, 1 FROM ordered),
+goods AS (SELECT key, {_get('goodsName')} AS goodsName FROM live WHERE tableName = 'shop_goods')
+SELECT day, goodsId, any_value(goodsName) AS goodsName, CAST(sum(v) AS BIGINT) AS views, CAST(sum(c) AS BIGINT) AS cartAdds,
+       CAST(sum(o) AS BIGINT) AS orders, CAST(sum(p) AS BIGINT) AS paidOrders
+FROM stages LEFT JOIN goods ON key = goodsId WHERE day IS NOT NULL AND goodsId IS NOT NULL GROUP BY day, goodsId
+"""
+
+GOODS_ORDERED_TOGETHER_SQL = CHANGES_CTE + "," + _CURRENT_LINES + """,
+items AS (SELECT DISTINCT orderId, goodsId FROM current_lines WHERE orderId IS NOT NULL AND goodsId IS NOT NULL),
+single AS (SELECT goodsId, count(*) AS n FROM items GROUP BY goodsId),
+pairs AS (SELECT a.goodsId AS goodsA, b.goodsId AS goodsB, count(*) AS orders
+          FROM items a JOIN items b ON a.orderId = b.orderId AND a.goodsId < b.goodsId GROUP BY ALL)
+SELECT goodsA, goodsB, orders, a.n AS ordersA, b.n AS ordersB,
+       orders * (SELECT count(DISTINCT orderId) FROM items)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN single a ON a.goodsId = goodsA JOIN single b ON b.goodsId = goodsB
+"""
+
+DIMENSION_HISTORY_SQL = CHANGES_CTE + """,
+versions AS (
+  SELECT *, lead(executeTime) OVER (PARTITION BY tableName, key ORDER BY logfilename, logfileoffset, rowIndex) AS validTo
+  FROM accepted WHERE isShopRow AND tableName NOT IN ('shop_orders', 'shop_order_goods'))
+SELECT tableName, key, logfilename, logfileoffset, rowIndex, executeTime AS validFrom, validTo
+FROM versions WHERE eventType <> 'delete'
+"""
+
+REFERENCE_SQL.update({
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "cart_to_order": CART_TO_ORDER_SQL,
+    "goods_funnel": GOODS_FUNNEL_SQL,
+    "goods_ordered_together": GOODS_ORDERED_TOGETHER_SQL,
+})

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from martflow.plans import changes, dashboard, details, dimensions, events, orders, patterns
+from martflow.plans import changes, dashboard, details, dimensions, events, journeys, orders, patterns
 from martflow.plans.reference_sql import REFERENCE_SQL
 
 from .conftest import assert_same_rows, data_root, duck
@@ -64,6 +64,10 @@ JOBS = {
     "review_scores": events.review_scores,
     "traffic_by_hour": events.traffic_by_hour,
     "user_payment_outcomes": patterns.user_payment_outcomes,
+    "visitor_sessions": journeys.visitor_sessions,
+    "cart_to_order": journeys.cart_to_order,
+    "goods_funnel": journeys.goods_funnel,
+    "goods_ordered_together": journeys.goods_ordered_together,
 }
 
 
