@@ -19,6 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martflow.llm.common import written
 from martflow.sources.tables import read_table
@@ -33,6 +35,8 @@ from martflow.sources.tables import read_table
 #: How the vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for texts that the faster library can't split.
+FULL_TOKENIZER = "byte_bpe_50k.json"
 #: Texts that are one token wherever they stand; the vocabulary's file leaves them out.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 2
@@ -58,14 +62,14 @@ def best_fit(lengths: np.ndarray, limits: Limits = Limits()) -> tuple[np.ndarray
     """Sequence number and offset of each piece.
 
     A piece that breaks a limit by itself gets a sequence of its own.
-    Residual capacities are weighted by how much of each capacity all pieces
-    together need, so the scarcest decides; one that can't run out has no say.
+    All three residual capacities count in the choice, each by how much of it
+    the pieces need together, so the scarcest counts most.
     """
     order = np.argsort(-lengths, kind="stable")
     capacity = limits.capacities()
     needs = np.stack([lengths, np.ones(len(lengths)), lengths.astype(float) ** 2]) / capacity[:, None]
     bounded = np.array([True, limits.documents is not None, limits.attention is not None])
-    weights = needs.sum(axis=1) * bounded
+    weights = needs.sum(axis=1)
     weights /= weights.max() or 1.0
     shortest = needs.min(axis=1, initial=1.0)
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
@@ -101,16 +105,22 @@ def tokenized_pieces(documents: DataFrame, tokens: int = 1024, tokenizer_dir: st
     their CRC-32.  A null text counts as empty and gives the end mark alone.
     ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
-        vocabulary = f.read()
+    vocabulary, full = (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes() for name in (VOCABULARY, FULL_TOKENIZER))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+        def encoded(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # a million blanks in a row exhaust the stack of its pattern search
+                return Tokenizer.from_buffer(full).encode(text, add_special_tokens=False).ids
+
         for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoded(text or ""), END_OF_DOCUMENT], "<u4")
                 bounds = [0, *range(len(ids) % tokens or tokens, len(ids) + 1, tokens)] if len(ids) > tokens else [0, len(ids)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     data = ids[a:b].tobytes()

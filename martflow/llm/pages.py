@@ -8,14 +8,17 @@ with their markers, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.styles import Styles
 from martflow.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -35,13 +38,13 @@ ENDS = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
 }
 CLOSES_P = BLOCKS - {"html", "body", "option", "tr", "caption", "legend"}
-#: Wider cells are not padded for, so that tables used for layout stay readable.
+#: Longer lines of cells that others stand to the right of are wrapped.
 WIDEST_COLUMN = 60
+#: Browsers let cells span so many columns and rows at most.
+MOST_COLUMNS, MOST_ROWS = 1000, 65_534
 
 _BLANK = re.compile(r"[ \t\n\r\f]+")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_AT_RULE = re.compile(r"@[^{};]*\{(?:[^{}]*\{[^{}]*\})*[^{}]*\}|/\*.*?\*/", re.S)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_NUMBER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})(?![0-9])")
 
 
 class Node:
@@ -52,12 +55,12 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree and gathers simple style rules that hide elements."""
+    """Builds the tree and gathers the page's style rules."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
-        self.path, self.open, self.hiding = [self.root], Counter(), set()
+        self.path, self.open, self.styles = [self.root], Counter(), Styles()
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the outermost of ``tags`` that is open inside the nearest of ``within``."""
@@ -107,9 +110,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.path[-1].tag == "style":
-            for selectors, body in _RULE.findall(_AT_RULE.sub("", data)):
-                if _HIDING.search(body):
-                    self.hiding.update(s.strip() for s in selectors.split(","))
+            self.styles.add(data)
         else:
             if data.strip(" \t\n\r\f"):
                 self._end_head()
@@ -142,49 +143,83 @@ class Flow:
         self.marker, self.gap = None, 0
 
 
-def _hidden(node: Node, hiding: set[str]) -> bool:
-    attrs = node.attrs
-    return (node.tag in UNSEEN or "hidden" in attrs or bool(_HIDING.search(attrs.get("style") or ""))
-            or bool(hiding) and (node.tag in hiding or f"#{attrs.get('id')}" in hiding
-                                 or any(f".{c}" in hiding for c in (attrs.get("class") or "").split())))
+def _number(text: str | None, otherwise: int) -> int:
+    """The whole number that an attribute starts with; one of ten digits or more counts as missing."""
+    found = _NUMBER.match(text or "")
+    return int(found[1]) if found else otherwise
 
 
-def _span(cell: Node) -> int:
-    value = cell.attrs.get("colspan") or "1"
-    return min(int(value), 100) if value.isascii() and value.isdigit() and int(value) else 1
+def _span(cell: Node) -> tuple[int, int]:
+    """Columns and rows that a cell takes; 0 rows reach to the end of the table."""
+    columns, rows = _number(cell.attrs.get("colspan"), 1), _number(cell.attrs.get("rowspan"), 1)
+    return min(columns, MOST_COLUMNS) if columns > 0 else 1, min(rows, MOST_ROWS) if rows > 0 else MOST_ROWS if rows == 0 else 1
 
 
-def _table(rows: list[list[tuple[int, list[str]]]]) -> Iterator[str]:
-    """Rows of (columns spanned, lines) as text with aligned columns."""
-    widths = Counter()
+def _wrapped(lines: list[str]) -> list[str]:
+    """Lines of at most ``WIDEST_COLUMN`` characters, broken at spaces where there are any."""
+    out = []
+    for line in lines:
+        start = 0
+        while len(line) - start > WIDEST_COLUMN:
+            end = line.rfind(" ", start + 1, start + WIDEST_COLUMN + 1)
+            out.append(line[start:end if end > 0 else start + WIDEST_COLUMN])
+            start = end + 1 if end > 0 else start + WIDEST_COLUMN
+        out.append(line[start:])
+    return out
+
+
+def _table(rows: list[list[tuple[tuple[int, int], list[str]]]]) -> Iterator[str]:
+    """Rows of (columns and rows spanned, lines) as text with aligned columns."""
+    taken, placed, widths = {}, [], Counter()  # taken: rows that a column is still held by a cell from above
     for row in rows:
-        column = 0
-        for span, lines in row:
-            if span == 1:
-                widths[column] = max(widths[column], min(WIDEST_COLUMN, max(map(len, lines), default=0)))
+        column, cells, held = 0, [], {c: n - 1 for c, n in taken.items() if n > 1}
+        for (span, down), lines in row:
+            while taken.get(column):
+                column += 1
+            cells.append((column, span, lines))
+            if down > 1:
+                held.update((column + k, down - 1) for k in range(span))
             column += span
-    for row in rows:
-        for i in range(max((len(lines) for _, lines in row), default=0)):
-            line, column = "", 0
-            for span, lines in row:
-                width = sum(widths[column + k] for k in range(span)) + 2 * (span - 1)
-                line += (lines[i] if i < len(lines) else "").ljust(width) + "  "
-                column += span
-            yield line.rstrip()
+        taken = held
+        placed.append(cells)
+    columns = sorted({column for cells in placed for column, *_ in cells})  # those that a cell starts in
+    for cells in placed:
+        for i, (column, span, lines) in enumerate(cells):
+            after = bisect_left(columns, column + span)
+            if after < len(columns):
+                cells[i] = column, span, _wrapped(lines)
+                if columns[after - 1] == column:
+                    widths[column] = max(widths[column], max(map(len, cells[i][2]), default=0))
+    starts = dict(zip(columns, accumulate((widths[column] + 2 for column in columns), initial=0)))
+    for cells in placed:
+        for i in range(max((len(lines) for *_, lines in cells), default=0)):
+            line, end = [], 0
+            for column, span, lines in cells:
+                if i < len(lines) and lines[i]:
+                    gap = max(starts[column] - end, 2 if line else 0)
+                    line.append(" " * gap + lines[i])
+                    end += gap + len(lines[i])
+            yield "".join(line)
 
 
 def visible_text(html: str | None) -> str:
-    """The text that a browser would show of a page; empty for null."""
+    """The text that a browser would show of a page; empty for null.
+
+    An element without display takes all in it along.  One that is only
+    invisible keeps its place, and elements in it can be visible again.
+    """
     tree = TreeBuilder()
     tree.feed(html or "")
     tree.close()
     flows, tables, counters, saved = [Flow()], [], [], []
     todo: list[tuple[object, bool]] = [(tree.root, False)]
-    pre = 0
+    pre, above, unseen = 0, [], [False]  # elements around the present one, and whether each is invisible
     while todo:
         node, leaving = todo.pop()
         flow = flows[-1]
         if isinstance(node, str):
+            if unseen[-1]:
+                continue
             if pre:
                 first, *rest = node.split("\n")
                 flow.parts.append(first.replace(" ", "\xa0"))
@@ -196,7 +231,8 @@ def visible_text(html: str | None) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if _hidden(node, tree.hiding):
+            gone, invisible = tree.styles.look(node, above)
+            if node.tag in UNSEEN or gone or gone is None and "hidden" in node.attrs:
                 continue
             if tag == "br":
                 if not any(p.strip(" \t\n\r\f") for p in flow.parts):
@@ -207,8 +243,7 @@ def visible_text(html: str | None) -> str:
                 nested = tag in ("ul", "ol") and bool(counters)
                 flow.end_line(2 if tag in SPACED and not nested and flow.marker is None else 1)
             if tag in ("ul", "ol"):
-                start = node.attrs.get("start") or "1"
-                counters.append([tag, int(start) if start.isascii() and start.isdigit() else 1])
+                counters.append([tag, _number(node.attrs.get("start"), 1)])
             elif tag == "li":
                 ordered = counters and counters[-1][0] == "ol"
                 marker = f"{counters[-1][1]}. " if ordered else "- "
@@ -228,9 +263,13 @@ def visible_text(html: str | None) -> str:
                 if node.children and isinstance(node.children[0], str):  # a first line break is not shown
                     node.children[0] = node.children[0].removeprefix("\n")
             if tag not in VOID:
+                above.append(node)
+                unseen.append(unseen[-1] if invisible is None else invisible)
                 todo.append((node, True))
                 todo.extend((child, False) for child in reversed(node.children))
             continue
+        above.pop()
+        unseen.pop()
         if tag in ("td", "th") and tables and tables[-1]:
             flow.end_line()
             flows.pop()

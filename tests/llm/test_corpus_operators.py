@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -245,6 +246,39 @@ def test_a_head_left_open_hides_no_text():
     assert pages.visible_text(head + "<img src=a></head>x") == "x"
 
 
+def test_page_styles_can_show_again():
+    style = """<style>/* } */ .menu {color: red; display: none} .menu.open {display: block} nav > .x, div .off {display: none}
+        @import url(a.css); @media print {.a {display: none} .b {display: none}} .ghost {visibility: hidden} .ghost b {visibility: visible}
+        .late {display: none} .late {display: block} .firm {display: none !important} .firm {display: block} a:hover, a + b {display: none}</style>"""
+    for html, text in {
+        "<p class=menu>no<p class='menu open'>yes": "yes", "<nav><p class=x>no</nav><nav><div><p class=x>yes</div></nav>": "yes",
+        "<p class=off>yes<div><ul><li class=off>no</ul></div>": "yes", "<p class=ghost>no <b>yes</b> no": "yes", "<p class=late>yes": "yes",
+        "<p class=firm style='display: block'>no": "", "<p class=a>yes <a>yes</a> <b>yes</b>": "yes yes yes",
+        "<p hidden>no<p hidden style='display:block'>yes": "yes", "<div style='visibility:hidden'>no<p style='visibility:visible'>yes</div>": "yes",
+    }.items():
+        assert pages.visible_text(style + html) == text
+
+
+def test_page_tables_with_spans():
+    table = """<table><tr><td rowspan=2>fruit<td>apple<td>1<tr><td>pear<td>2<tr><td colspan=2>all of it<td>3<tr><td>x<td rowspan=0>y<td>4<tr><td>z<td>5</table>"""
+    assert pages.visible_text(table) == "fruit  apple  1\n       pear   2\nall of it     3\nx      y      4\nz             5"
+    words = " ".join(["word"] * 40)
+    rows = pages.visible_text(f"<table><tr><td>{words}<td>right<tr><td>a<td>{words}</table>").split("\n")
+    assert len({r.index(w) for r, w in ((rows[0], "right"), (rows[-1], "word"))}) == 1 and " ".join(" ".join(rows).split()).count("word") == 80
+
+
+def test_pages_with_absurd_numbers_and_styles():
+    """Made-up pages that once took minutes or ended the job."""
+    digits = "9" * 5000
+    assert pages.visible_text(f"<ol start={digits}><li>a</ol><ol start=-1><li>b</ol>") == "1. a\n\n-1. b"
+    assert pages.visible_text(f"<table><tr><td colspan={digits} rowspan={digits}>a<td>b</table>") == "a  b"
+    began = time.monotonic()
+    for block in ("@media " * 50_000, "/*" * 100_000, "a{" * 100_000, "a{" + "b;" * 200_000 + "}", "." * 200_000 + "{display:none}"):
+        assert pages.visible_text(f"<style>{block}</style>x") == "x"
+    assert pages.visible_text("<style>p div {display: none}</style>" + "<div>" * 20_000 + "deep") == "deep"
+    assert time.monotonic() - began < 20
+
+
 def test_packing_round_trip(documents, empty):
     pieces = packing.tokenized_pieces(documents).collect()
     placed = packing.pack_documents(documents).collect()
@@ -268,6 +302,39 @@ def test_token_ids_equal_the_vocabulary_s_own(spark):
     assert got[0] == [50256, packing.END_OF_DOCUMENT]
 
 
+def test_texts_of_endless_blanks_are_tokenized(spark):
+    """Made-up texts with more blanks in a row than the faster library can split."""
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["\n" * 2_000_000 + "x", " " * 2_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for r in sorted(packing.tokenized_pieces(docs).collect(), key=lambda r: (r.doc_id, r.piece)):
+        got.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert got == {i: [*own.encode(t, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for i, t in enumerate(texts)}
+
+
+def fewest_sequences(lengths, limits, open_=()):
+    """Fewest sequences that hold the pieces, by trying everything."""
+    if not lengths:
+        return len(open_)
+    first, rest = lengths[0], lengths[1:]
+    best = fewest_sequences(rest, limits, (*open_, (first,)))
+    for k, own in enumerate(open_):
+        own = (*own, first)
+        if sum(own) <= limits.tokens and len(own) <= (limits.documents or 99) and sum(x * x for x in own) <= (limits.attention or 1e9):
+            best = min(best, fewest_sequences(rest, limits, (*open_[:k], own, *open_[k + 1:])))
+    return best
+
+
+def test_packing_is_close_to_an_exhaustive_search():
+    rng, extra = random.Random(8), 0
+    for limits in (packing.Limits(), packing.Limits(documents=2), packing.Limits(attention=500_000)):
+        for _ in range(15):
+            lengths = [rng.randint(50, 700) for _ in range(7)]
+            extra += packing.best_fit(np.array(lengths), limits)[0].max() + 1 - fewest_sequences(lengths, limits)
+    assert 0 <= extra <= 3
+
+
 def test_packing_obeys_every_limit():
     lengths = np.random.default_rng(4).integers(1, 400, 2000)
     limits = packing.Limits(tokens=1024, documents=4, attention=300_000)
