@@ -29,7 +29,7 @@ def order_rollup(facts: DataFrame) -> DataFrame:
             .groupBy("__time", "areaId", "orderStatus")
             .agg(F.count(F.lit(1)).alias("count"),
                  F.coalesce(F.sum(money), F.lit(0).cast(MONEY))
-                 .cast("decimal(18,2)").alias("totalMoney")))
+                 .try_cast("decimal(18,2)").alias("totalMoney")))  # null if even the sum is too large
 
 
 def _ts(value) -> Column:

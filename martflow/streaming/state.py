@@ -1,22 +1,23 @@
 """Per-micro-batch outputs and state tables.
 
-Every write goes to a new folder ``<prefix><batch>-<attempt>``; a folder
-counts once Spark has marked it complete (``_SUCCESS``).  A batch run again
-after a failure writes a fresh attempt and readers take one complete
-attempt per batch, so results are idempotent per batch id, nothing being
-read is ever overwritten, and no earlier file is deleted.
+A batch is written to a hidden folder first, which no reader looks into, and
+then renamed to ``<prefix><batch>``.  So a folder that can be seen is
+complete, and a batch that runs again after a failure finds its folder there
+or writes it anew: results count once per batch id, nothing being read is
+ever overwritten, and no earlier file is deleted.
 
 ``BatchOutput`` keeps each micro-batch's output (topics, quarantine).
 ``VersionedTable`` holds small state carried between micro-batches: batch
-``n`` reads the newest complete version before ``n`` and writes version
-``n``.  ``KeyedTable`` holds keyed state as a log of changes, so a batch
-writes only what it changed.
+``n`` reads the newest version before ``n`` and writes version ``n``.
+``KeyedTable`` holds keyed state as a log of changes, so a batch writes only
+what it changed.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,27 +42,34 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
-    """(batch, full path) of complete sub-folders ``<prefix><batch>-<attempt>``,
-    one attempt per batch."""
-    fs, p, jvm = _fs(spark, path)
+    """(batch, full path) of the sub-folders ``<prefix><batch>``."""
+    fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
         return []
-    found = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                n = int(name[len(prefix):].split("-", 1)[0])
-                path_text = st.getPath().toString()
-                if n not in found or path_text < found[n]:
-                    found[n] = path_text
-    return sorted(found.items())
+    names = [(st.getPath().getName(), st.getPath().toString()) for st in fs.listStatus(p)]
+    return sorted((int(name[len(prefix):]), full) for name, full in names if name.startswith(prefix))
 
 
-def _attempt(path: str, prefix: str, batch_id: int) -> str:
-    """A new folder for one attempt at writing ``batch_id``."""
-    return f"{path}/{prefix}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+def _folder(path: str, prefix: str, batch_id: int) -> str:
+    return f"{path}/{prefix}{batch_id:012d}"
+
+
+def publish(spark: SparkSession, hidden: str, target: str) -> None:
+    """Let readers see a folder that is complete."""
+    fs, source, jvm = _fs(spark, hidden)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"can't publish {target}")
+
+
+def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Make the folder ``target`` with ``write`` unless it is there already."""
+    fs, p, _ = _fs(spark, target)
+    if fs.exists(p):
+        return
+    parent, name = target.rsplit("/", 1)
+    hidden = f"{parent}/.{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+    write(hidden)
+    publish(spark, hidden, target)
 
 
 class BatchOutput:
@@ -75,17 +83,10 @@ class BatchOutput:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Publish a batch once: a batch already complete is not rewritten,
         so readers downstream never see the same batch twice."""
-        if any(n == batch_id for n, _ in _children(self.spark, self.path, "batch=")):
-            return
-        target = _attempt(self.path, "batch=", batch_id)
-        hidden = target.replace("/batch=", "/_batch=")  # readers skip such folders, so none sees half a batch
         if self.fmt == "json":
-            df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.text(hidden)
-        else:
-            df.write.parquet(hidden)
-        fs, source, jvm = _fs(self.spark, hidden)
-        if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target)):
-            raise OSError(f"can't publish {target}")
+            df = df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+        kind = "text" if self.fmt == "json" else self.fmt
+        write_once(self.spark, _folder(self.path, "batch=", batch_id), lambda folder: df.write.format(kind).save(folder))
 
     def read(self) -> DataFrame:
         parts = [p for _, p in _children(self.spark, self.path, "batch=")]
@@ -126,10 +127,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
     def write(self, df: DataFrame, batch_id: int, partition_by=None) -> None:
-        w = df.write
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(_attempt(self.path, "v=", batch_id))
+        write_once(self.spark, _folder(self.path, "v=", batch_id), lambda folder: df.write.parquet(folder, partitionBy=partition_by))
 
 
 class KeyedTable:
@@ -139,13 +137,16 @@ class KeyedTable:
     say), and gives the same result however the rows were grouped before.  It
     runs over each batch's rows and again on reading.  Every ``compact_every``
     batches the current rows are written out, and older batches are no longer
-    read.
+    read.  ``sort_by`` keeps those in order, so that reads of a few keys skip
+    the rest; ``partition_by`` names a column with a folder for each value.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
-                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 50):
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 50,
+                 sort_by: tuple[str, ...] = (), partition_by: str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         self.combine, self.compact_every = combine, compact_every
+        self.sort_by, self.partition_by = sort_by, partition_by
 
     def _paths(self, before: int | None) -> list[str]:
         known = lambda prefix: [(n, p) for n, p in _children(self.spark, self.path, prefix) if before is None or n < before]
@@ -157,7 +158,10 @@ class KeyedTable:
         paths = self._paths(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:  # each batch has partitions of its own
+            return reduce(DataFrame.unionByName, [reader.parquet(p) for p in paths])
+        return reader.parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Current rows, as of the batches before ``before``."""
@@ -165,6 +169,12 @@ class KeyedTable:
 
     def append(self, updates: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        self.combine(updates).write.parquet(_attempt(self.path, "v=", batch_id))
+        self._write(self.combine(updates), "v=", batch_id)
         if len(self._paths(batch_id + 1)) > self.compact_every:
-            self.read(batch_id + 1).write.parquet(_attempt(self.path, "all=", batch_id))
+            current = self.read(batch_id + 1)
+            if self.sort_by:
+                current = current.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+            self._write(current, "all=", batch_id)
+
+    def _write(self, rows: DataFrame, prefix: str, batch_id: int) -> None:
+        write_once(self.spark, _folder(self.path, prefix, batch_id), lambda folder: rows.write.parquet(folder, partitionBy=self.partition_by))

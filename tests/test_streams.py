@@ -184,6 +184,57 @@ def test_traffic_and_rollup_streams(spark, sf001, topic_dir):
     assert rows(sj.order_rollup_stream(spark, sf001)) == rows(order_jobs.order_rollup(spark, sf001))
 
 
+def test_a_batch_that_dies_before_it_is_published_counts_once(spark, sf001, topic_dir, monkeypatch):
+    """The order topic loses a job between writing a batch and publishing it, and so does the rollup."""
+    from martflow.plans import orders as order_jobs
+    from martflow.streaming import state
+    split_topic(sf001, "binlog_entries", 3, topic_dir)
+    work, real, died = tempfile.mkdtemp(prefix="run-crash-"), state.publish, []
+
+    def dies_once(session, hidden, target):
+        output = target.split("/")[-2]
+        if output in ("order_facts", "order_rollup") and output not in died:
+            died.append(output)
+            raise OSError("made up for the test")
+        real(session, hidden, target)
+
+    monkeypatch.setattr(state, "publish", dies_once)
+    for _ in range(2):
+        with pytest.raises(Exception, match="made up for the test"):
+            sj.order_rollup_stream(spark, topic_dir, work)
+    assert rows(sj.order_rollup_stream(spark, topic_dir, work)) == rows(order_jobs.order_rollup(spark, sf001))
+    assert died == ["order_facts", "order_rollup"]
+
+
+def test_lookups_read_only_the_keys_that_a_batch_names(spark):
+    """Made-up goods: ten order lines meet as many stored versions in a log ten times as long."""
+    def goods(n):
+        return spark.range(n).select(
+            F.lit("shop_goods").alias("tableName"), F.col("id").alias("key"), F.lit("insert").alias("eventType"),
+            F.create_map(F.lit("shopId"), F.lit("1")).alias("columns"), F.lit("f").alias("logfilename"),
+            F.col("id").alias("logfileoffset"), F.lit(0).alias("rowIndex"))
+
+    asked = spark.range(10).select(F.struct(F.lit("shop_goods").alias("tableName"), (F.col("id") * 7).alias("key")).alias("_key"))
+    for most in (5, 100):
+        od.MOST_NAMED_KEYS, before = most, od.MOST_NAMED_KEYS
+        try:
+            assert [od.DimensionHistory(goods(n), stored=True).versions_for(asked).count() for n in (1000, 10_000)] == [10, 10]
+        finally:
+            od.MOST_NAMED_KEYS = before
+
+
+def test_run_warehouse_over_cuts_and_a_restart(spark, sf001, topic_dir):
+    tables = ("binlog_entries", "access_log", "cart_log", "review_log")
+    work = tempfile.mkdtemp(prefix="run-work-")
+    pq.write_table(pq.read_table(f"{sf001}/ip_ranges.parquet"), f"{topic_dir}/ip_ranges.parquet")
+    for first, last in ((0, 1), (1, 2)):
+        for name in tables:
+            split_topic(sf001, name, 2, topic_dir, first, last)
+        counts = {r.output: r.rows for r in sj.run_warehouse(spark, topic_dir, work).collect()}
+    whole = {r.output: r.rows for r in sj.run_warehouse(spark, sf001).collect()}
+    assert counts == whole and all(whole.values())
+
+
 def test_keyed_table_writes_only_what_a_batch_changes(spark):
     from martflow.streaming.state import KeyedTable
     path = tempfile.mkdtemp(prefix="run-keyed-")
