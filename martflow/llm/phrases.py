@@ -49,21 +49,37 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _codes(following: list[np.ndarray], words: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """One number for each suffix, in the order of its words; codes that were renumbered to stay within 64 bits, by depth."""
+    code, codes, packed = following[0], words, {}
+    for k, after in enumerate(following[1:], 1):
+        if codes * (words + 1) >= 1 << 63:
+            packed[k], code = np.unique(code, return_inverse=True)
+            codes = len(packed[k])
+        code, codes = code * (words + 1) + after + 1, codes * (words + 1)
+    return code, packed
+
+
 def _suffixes(ids: np.ndarray, line: np.ndarray, words: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different suffixes as rows of ``depth`` word numbers (-1 after the end of a line), and how often each occurs."""
-    code, codes = ids, words
+    """Different suffixes as ``depth`` rows of word numbers (-1 after the end of a line), in order, and how often each occurs."""
     following = [ids]
     for k in range(1, depth):
         after = np.full(len(ids), -1)
-        same = line[k:] == line[:-k]
-        after[:-k][same] = ids[k:][same]
+        after[:-k] = np.where(line[k:] == line[:-k], ids[k:], -1)
         following.append(after)
-        if codes * (words + 1) >= 1 << 63:
-            code = np.unique(code, return_inverse=True)[1]
-            codes = len(ids)
-        code, codes = code * (words + 1) + after + 1, codes * (words + 1)
-    _, first, times = np.unique(code, return_index=True, return_counts=True)
-    return np.stack([f[first] for f in following], axis=1), times
+    code, packed = _codes(following, words)
+    code, times = np.unique(code, return_counts=True)
+    rows = []
+    for k in range(depth - 1, 0, -1):
+        code, after = np.divmod(code, words + 1)
+        rows.append(after - 1)
+        code = packed[k][code] if k in packed else code
+    return np.stack([code, *rows[::-1]]), times
+
+
+def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which values are in ``some``, a sorted list with at least one value."""
+    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
 
 
 def _by_language(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -79,10 +95,10 @@ def _by_language(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tupl
             suffixes, times = _suffixes(ids, line, len(words), depth)
             seed = xxhash.xxh32_intdigest(lang.encode())
             word_hash = np.array([*(xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), 0], np.uint64)
-            prefix = [word_hash[suffixes[:, 0]]]
-            for k in range(1, depth):
-                prefix.append(_mixed(prefix[-1], word_hash[suffixes[:, k]]))
-            yield lang, words, suffixes, times, np.stack(prefix, axis=1)
+            prefix = [word_hash[suffixes[0]]]
+            for after in suffixes[1:]:
+                prefix.append(_mixed(prefix[-1], word_hash[after]))
+            yield lang, words, suffixes, times, np.stack(prefix)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -91,9 +107,8 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _joined(words: pa.Array, phrases: np.ndarray) -> list[bytes]:
-    """Texts of phrases that are given as rows of word numbers."""
-    columns = [words.take(pa.array(phrases[:, k])).to_pylist() for k in range(phrases.shape[1])]
-    return [b" ".join(p) for p in zip(*columns)]
+    """Texts of phrases; ``phrases`` has a row for their first words, one for their second words, and so on."""
+    return [b" ".join(p) for p in zip(*(words.take(pa.array(row)).to_pylist() for row in phrases))]
 
 
 def _prefix_counts(texts: DataFrame, length: int, depth: int, extended: list[np.ndarray]) -> DataFrame:
@@ -103,15 +118,17 @@ def _prefix_counts(texts: DataFrame, length: int, depth: int, extended: list[np.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, suffixes, times, prefix in _by_language(batches, depth):
-            keep = suffixes[:, length - 1] >= 0
+            keep = suffixes[length - 1] >= 0
             if length > 1:
-                keep &= np.isin(prefix[:, length - 2], extended[-1])
-            suffixes, times, prefix = suffixes[keep], times[keep], prefix[keep, length - 1]
-            _, first, at = np.unique(prefix, return_index=True, return_inverse=True)
+                keep &= _among(prefix[length - 2], extended[-1])
+            if not keep.any():
+                continue
+            suffixes, times, prefix = suffixes[:length, keep], times[keep], prefix[length - 1, keep]
+            first = np.flatnonzero(np.concatenate(([True], prefix[1:] != prefix[:-1])))  # suffixes come in order
             found = pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(first), pa.string()), pa.array(_joined(words, suffixes[first, :length]), pa.binary()),
-                 pa.array(prefix[first].view(np.int64)), pa.array(np.bincount(at, times, len(first)).astype(np.int64)),
-                 pa.array(np.bincount(at, minlength=len(first)))], ["lang", "phrase", "prefix", "count", "leaves"])
+                [pa.array([lang] * len(first), pa.string()), pa.array(_joined(words, suffixes[:, first]), pa.binary()),
+                 pa.array(prefix[first].view(np.int64)), pa.array(np.add.reduceat(times, first)),
+                 pa.array(np.diff(first, append=len(times)))], ["lang", "phrase", "prefix", "count", "leaves"])
             for i in range(0, len(first), 65_536):
                 yield found.slice(i, 65_536)
 
@@ -124,20 +141,22 @@ def _subtree_counts(texts: DataFrame, depth: int, extended: list[np.ndarray], gr
     """lang, phrase and count of phrases of two words or more, except prefixes that were extended."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, suffixes, times, prefix in _by_language(batches, depth):
-            key, own = prefix[:, 0].copy(), np.ones(len(times), np.uint8)  # own: words in the prefix of the suffix's subtree
+            key, own = prefix[0].copy(), np.ones(len(times), np.uint8)  # own: words in the prefix of the suffix's subtree
             for k, heavy in enumerate(extended):
-                over = (own == k + 1) & np.isin(prefix[:, k], heavy)
-                key[over], own[over] = prefix[over, k + 1], k + 2
+                over = (own == k + 1) & _among(prefix[k], heavy)
+                key[over], own[over] = prefix[k + 1, over], k + 2
             group = ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
+            order = np.argsort(group)
             bounds = np.flatnonzero(np.diff(group[order], prepend=-1, append=groups))
-            rows = []
+            rows, in_use, number = [], np.zeros(len(words) + 1, bool), np.full(len(words) + 1, -1, "<i4")
             for a, b in zip(bounds, bounds[1:]):
-                some = order[a:b]
-                used, numbers = np.unique(np.append(suffixes[some].ravel(), -1), return_inverse=True)
-                rows.append({"group": int(group[some[0]]), "lang": lang, "words": b"\n".join(words.take(pa.array(used[1:])).to_pylist()),
-                             "suffixes": (numbers[:-1] - 1).reshape(-1, depth).T.astype("<i4").tobytes(),
-                             "own": own[some].tobytes(), "times": times[some].astype("<i8").tobytes()})
+                some = suffixes[:, order[a:b]]
+                in_use[some] = True
+                used = np.flatnonzero(in_use[:-1])  # the last one stands for -1
+                in_use[some] = False
+                number[used] = np.arange(len(used))
+                rows.append({"group": int(group[order[a]]), "lang": lang, "words": b"\n".join(words.take(pa.array(used)).to_pylist()),
+                             "suffixes": number[some].tobytes(), "own": own[order[a:b]].tobytes(), "times": times[order[a:b]].astype("<i8").tobytes()})
             for i in range(0, len(rows), 256):
                 yield pa.RecordBatch.from_pylist(rows[i:i + 256], schema=parcels)
 
@@ -149,13 +168,13 @@ def _subtree_counts(texts: DataFrame, depth: int, extended: list[np.ndarray], gr
             lists = [w.split(b"\n") for w in sent["words"]]
             words = pa.array([w for ws in lists for w in ws], pa.binary()).dictionary_encode()
             starts = np.cumsum([0, *map(len, lists)])
-            numbers = np.append(words.indices.to_numpy(), -1)
+            numbers = np.append(words.indices.to_numpy(), -1).astype(np.int64)
             suffixes = []
             for data, start in zip(sent["suffixes"], starts):
                 own = np.frombuffer(data, "<i4").reshape(depth, -1)
                 suffixes.append(numbers[np.where(own >= 0, own + start, -1)])
             suffixes = np.concatenate(suffixes, axis=1)
-            order = np.lexsort(suffixes[::-1])
+            order = np.argsort(_codes(list(suffixes), len(words.dictionary))[0])
             suffixes = suffixes[:, order]
             prefix = np.concatenate([np.frombuffer(x, np.uint8) for x in sent["own"]])[order]
             times = np.concatenate([np.frombuffer(x, "<i8") for x in sent["times"]])[order]
@@ -168,7 +187,7 @@ def _subtree_counts(texts: DataFrame, depth: int, extended: list[np.ndarray], gr
                 first = np.flatnonzero(node)
                 count = np.add.reduceat(times, first)
                 whole = (count >= at_least) & (suffixes[k, first] >= 0) & (prefix[first] <= k + 1)
-                found.append(pd.DataFrame({"lang": lang, "phrase": _joined(words.dictionary, suffixes[:k + 1, first[whole]].T), "count": count[whole]}))
+                found.append(pd.DataFrame({"lang": lang, "phrase": _joined(words.dictionary, suffixes[:k + 1, first[whole]]), "count": count[whole]}))
         return pd.concat(found)
 
     return (texts.mapInArrow(deal, "group long, lang string, words binary, suffixes binary, own binary, times binary")
