@@ -23,6 +23,8 @@ SHARE = 1.5
 #: No source is repeated more often than this.
 MAX_REPEATS = 2.0
 SEED = 20
+#: Sources up to this number are sent to every task.
+MOST_BROADCAST = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -77,6 +79,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     sizes = documents.select("source", F.size(words_of(F.col("text"))).cast("long").alias("size"))
     source, rate, times = (unused_name(documents, n) for n in ("mix_source", "mix_rate", "mix_times"))
     rates = source_targets(sizes, weights, share, max_repeats).select(F.col("source").alias(source), F.col("rate").alias(rate))
+    if rates.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST:
+        rates = F.broadcast(rates)  # so that no text has to move
     return (documents.join(rates, documents["source"].eqNullSafe(F.col(source)))
             .withColumn(times, F.explode(F.array_repeat(F.lit(0), copies(F.col(rate), _draw(seed)).cast("int"))))
             .select(*[documents[c] for c in documents.columns]))
