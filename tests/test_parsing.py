@@ -14,7 +14,7 @@ SAMPLE = ('visitor-77 203.0.113.9 - [17/Nov/2026:23:15:04 +0800] '
           '"POST /basket/add HTTP/2" 302 512 "https://news.example.org:8443/today" '
           '"TestBrowser/3.1 (Plan9; Terminal)"')
 LONG = ('u1 10.0.0.1 - [01/Nov/2026:08:00:00 +0800] "GET /search?q=%E6%89%8B%E6%9C%BA+pro&page=2&&x HTTP/1.1" '
-        '200 - "https:////www.sina.com.cn" "agent \\"quoted\\"" "sid=1; a=b" "Beijing"')
+        '200 - "ftp:////portal.example.net" "agent \\"quoted\\"" "sid=1; a=b" "Beijing"')
 RANGES = [("1.0.0.0", "1.0.255.255", "河南省郑州市", "电信"),
           ("1.1.0.0", "1.3.0.10", "上海市", " CZ88.NET "),
           ("200.0.0.0", "255.255.255.255", "北京市海淀区", "联通")]
