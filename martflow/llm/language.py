@@ -21,7 +21,7 @@ from martflow.llm.common import unit_hash
 from martflow.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Training text for each language: so many documents, so many characters of each.
+#: Training text for each language: passages from so many documents, of so many characters.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 400
 #: Texts are compressed in pieces of so many bytes, so that the dictionary stays in reach.
@@ -34,17 +34,20 @@ _LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Training text of every language, from rows of (doc_id, text, lang).
+    """Training text of every language, from rows of (text, lang).
 
-    Takes ``chars`` characters of each of ``documents`` rows a language,
-    those with the smallest hash.  Rows with null text or lang, or without a
-    letter, teach nothing.
+    Takes a passage of ``chars`` characters, from any place, of each of
+    ``documents`` different texts a language, those with the smallest hash.
+    Rows with null text or lang, or without a letter, teach nothing.
     """
-    labelled = labelled.select("doc_id", "text", "lang").filter("lang is not null")
+    labelled = labelled.select("text", "lang").filter("lang is not null")
+    sizes = labelled.groupBy("lang").count()  # few rows, as each task holds a dictionary for every language
+    draw = unit_hash(0, F.col("text"))
+    place = (unit_hash(1, F.col("text")) * F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     # a few times as many as needed, so that no task ever sees all texts of a language
-    draw, sizes = unit_hash(0, F.col("doc_id"), F.col("text")), labelled.groupBy("lang").count()
-    usable = labelled.filter(F.col("text").rlike(r"\p{L}")).join(sizes, "lang").filter(draw * F.col("count") < 4 * documents)
-    rows = (usable.select("lang", F.substring("text", 1, chars).alias("text"), draw.alias("draw"))
+    some = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("count") < 4 * documents)
+    rows = (some.filter(F.col("text").rlike(r"\p{L}"))
+            .select("lang", F.substring("text", place, F.lit(chars)).alias("text"), draw.alias("draw")).distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
             .filter(F.col("place") <= documents).collect())
     found: dict[str, list[str]] = {}
