@@ -4,6 +4,7 @@ brute force on made-up rows, with one key that holds most of them."""
 import os
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import baskets, history, journeys
 from martflow.operators.changes import POSITION
+from martflow.operators.metrics import order_rollup
 from martflow.plans import dimensions
 from martflow.plans.reference_sql import DIMENSION_HISTORY_SQL
 
@@ -89,3 +91,11 @@ def test_dimension_history_over_whole_tables(spark):
     as_text = [F.to_json("columns") if c == "columns" else c for c in live.columns]
     assert open_now.select(*as_text).exceptAll(live.select(*as_text)).count() == 0
     assert open_now.count() == live.count() > 0
+
+
+def test_rollup_of_sums_too_large_to_write(spark):
+    """Made-up orders: two in one minute come to more than the column can hold."""
+    facts = spark.createDataFrame([("2026-11-01 10:00:00", 1, 0, 9e15), ("2026-11-01 10:00:30", 1, 0, 9e15), ("2026-11-01 10:00:00", 2, 0, 5.5)],
+                                  "createTime string, areaId int, orderStatus int, totalMoney double")
+    got = {r.areaId: (r["count"], r.totalMoney) for r in order_rollup(facts).collect()}
+    assert got == {1: (2, None), 2: (1, Decimal("5.50"))}
