@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martflow.functions.text import text_to_long
 from martflow.operators import dimensions as dim
 from martflow.operators import order_detail as od
 from martflow.operators import orders as o
+from martflow.operators.changes import accepted_changes, route
 from martflow.plans.changes import changes
 
 # Day whose order lines are repriced from the goods.
@@ -28,7 +31,12 @@ def order_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_order_detail(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return od.scan_order_detail(order_detail(spark, root), n)
+    """The first ``n`` rows of the order detail table as text; only their lines are enriched."""
+    log = changes(spark, root)
+    inserted = route(accepted_changes(log), "shop_order_goods", "insert").select("key").distinct()
+    first = [row.key for row in inserted.orderBy("key").limit(n).collect()]
+    needed = log.filter((F.col("tableName") != "shop_order_goods") | text_to_long(F.col("columns")["ogId"]).isin(first))
+    return od.scan_order_detail(od.upsert_order_detail(od.order_lines_wide(needed, keep_position=True)), n)
 
 
 def goods_wide(spark: SparkSession, root: str) -> DataFrame:
