@@ -92,10 +92,13 @@ def click_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("_ok")).select("topic_offset", "arrival_time", "line")
 
 
-def click_records(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Parsed lines as typed click records with client location."""
+def click_records(parsed: DataFrame, ranges: DataFrame, spread_hot: bool = False) -> DataFrame:
+    """Parsed lines as typed click records with client location.
+
+    With ``spread_hot``, clicks from a busy address block go to several tasks.
+    """
     ok = parsed.filter(F.col("_ok"))
-    located = locate(ok, "ip", ranges)
+    located = locate(ok, "ip", ranges, row_id="topic_offset" if spread_hot else None)
     province, city = click_location(F.col("country"))
     return located.select(
         "topic_offset", "uid", "ip",
