@@ -2,7 +2,9 @@
 timeouts.
 
 Alerts on activity and racks equal the batch jobs' for any order of arrival.
-Spark's state store keeps the readings of each key in blocks of time.  A
+Spark's state store keeps the readings of each key in blocks of time, just
+long enough for the rules to need no more than a block and the one before it.
+New readings are added to a block's list, and nothing else is written.  A
 micro-batch judges the blocks its readings touch by the same rules as the
 batch jobs, with and without the new readings, and publishes the difference:
 ``change`` is 1 for an alert that is raised and -1 for one that a late reading
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from martflow.functions.text import text_to_int
 from martflow.operators import changes as ch
@@ -26,16 +28,20 @@ from martflow.streaming.state import BatchOutput, VersionedTable, use_disk_state
 from martflow.streaming.warehouse import deduplicated_entries
 
 
-#: Readings of a key are stored in blocks of this length, or of a rule's reach if that is longer.
-BLOCK_MS = 300_000
+class _Blocks(StatefulProcessor):
+    """Adds new readings (JSON) to the list of their block and returns all it has."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.readings = handle.getListState("readings", "reading string")
 
-def _add_readings(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Store a block's new readings (JSON, one a line) and return all it has."""
-    fresh = [row for batch in batches for row in batch["reading"]]
-    stored = state.get[0].split("\n") if state.exists else []
-    state.update(("\n".join(stored + fresh),))
-    yield pd.DataFrame({"block": key[-1], "reading": stored + fresh, "fresh": [False] * len(stored) + [True] * len(fresh)})
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh = [reading for batch in rows for reading in batch["reading"]]
+        stored = [reading for reading, in self.readings.get()]
+        self.readings.appendList([(reading,) for reading in fresh])
+        yield pd.DataFrame({"block": key[-1], "reading": stored + fresh, "fresh": [False] * len(stored) + [True] * len(fresh)})
+
+    def close(self) -> None:
+        pass
 
 
 def _net(changes: DataFrame) -> DataFrame:
@@ -52,14 +58,14 @@ def _standing(topic: BatchOutput) -> DataFrame:
 class _PatternJob:
     """Subclasses name the key and time columns and the rules.
 
-    ``reach_ms`` is how far back from a reading its rules look.
+    ``reach_ms`` is how far back from a reading its rules look, and the length
+    of a block.
     """
     time_col = "eventTime"
     key = "userId"
 
     def __init__(self, spark: SparkSession, schema: str, reach_ms: int):
         self.spark, self.schema, self.reach_ms = spark, schema, reach_ms
-        self.block_ms = max(BLOCK_MS, reach_ms)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*[c.split()[0] for c in self.schema.split(", ")])
@@ -69,17 +75,15 @@ class _PatternJob:
         raise NotImplementedError
 
     def block(self) -> Column:
-        return F.floor(F.col(self.time_col) / F.lit(self.block_ms))
+        return F.floor(F.col(self.time_col) / F.lit(self.reach_ms))
 
     def neighbourhoods(self, events: DataFrame) -> DataFrame:
         """All readings of the blocks that new events fall into or can be seen from."""
-        seen_from_next = F.pmod(F.col(self.time_col), F.lit(self.block_ms)) >= self.block_ms - self.reach_ms
-        blocks = F.when(seen_from_next, F.array(self.block(), self.block() + 1)).otherwise(F.array(self.block()))
+        blocks = F.array(self.block(), self.block() + 1)
         readings = self.prepare(events).filter(F.col(self.time_col).isNotNull())
         return (readings.select(self.key, F.explode(blocks).alias("block"), F.to_json(F.struct(*readings.columns)).alias("reading"))
                 .groupBy(self.key, "block")
-                .applyInPandasWithState(_add_readings, "block long, reading string, fresh boolean", "readings string",
-                                        "append", GroupStateTimeout.NoTimeout))
+                .transformWithStateInPandas(_Blocks(), "block long, reading string, fresh boolean", "Append", "None"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish how the batch's new readings change the alerts of their blocks."""

@@ -85,7 +85,7 @@ def test_pattern_streams_correct_alerts_for_late_and_misdated_readings(spark):
     from martflow.streaming import patterns as spt
     from martflow.streaming.sources import stream_topic
     work = tempfile.mkdtemp(prefix="run-late-")
-    start, late, year = 1_795_000_199_000, 300_000, 365 * 86_400_000  # blocks of five minutes change a second later
+    start, late, year = 1_795_000_199_000, 300_000, 365 * 86_400_000  # blocks change a second later
     logins = [(0, "fail"), (1500, "fail"), (late, "fail"), (year, "fail"), (700, "ok"), (late + 900, "fail"), (2900, "fail"), (1800, "fail")]
     activity = [(i, 1, "ip", "login", status, None, start + t) for i, (t, status) in enumerate(logins)]
     texts = [(0, "SCAM"), (400, "SCAM"), (1200, "SCAM"), (1600, "SCAM"), (2000, "SCAM"), (year, "SCAM"), (late, "x"), (1400, "x"), (800, "SCAM")]
