@@ -28,16 +28,14 @@ def sales_by_region_category_payment(spark: SparkSession, root: str, dt_value: s
         read_table(spark, root, "dw_shops"), read_table(spark, root, "dw_payments"), dt_value)
 
 
-def _funnel(spark, root, day, ch=None):
-    ch = changes(spark, root) if ch is None else ch
-    return db.conversion_funnel(spark, ev_jobs.click_activity(spark, root),
-                                ev_jobs.cart_events(spark, root), o.order_facts(ch),
-                                o.current_orders(ch), day)
+def _order_funnel(spark, root, day, ch):
+    return db.order_funnel(spark, ev_jobs.cart_events(spark, root), o.order_facts(ch), o.current_orders(ch), day)
 
 
 def conversion_funnel(spark: SparkSession, root: str, day: str = FUNNEL_DAY) -> DataFrame:
     """Browse, cart, order and pay counts of one day."""
-    return _funnel(spark, root, day).orderBy("_o").drop("_o")
+    later = _order_funnel(spark, root, day, changes(spark, root))
+    return db.conversion_funnel(ev_jobs.click_activity(spark, root), later, day).orderBy("_o").drop("_o")
 
 
 def dashboard_snapshot(spark: SparkSession, root: str, as_of: str = DASHBOARD_AS_OF) -> DataFrame:
@@ -55,7 +53,7 @@ def dashboard_snapshot(spark: SparkSession, root: str, as_of: str = DASHBOARD_AS
     traffic = ck.daily_traffic(activity.filter(on_d0))
     panels = {
         "traffic": traffic,
-        "funnel": _funnel(spark, root, d0.isoformat(), ch),
+        "funnel": _order_funnel(spark, root, d0.isoformat(), ch),
         "orderCounts": m.order_counts(rollup, as_of),
         "sales": m.sales_totals(rollup, as_of),
         "areaOrders": m.orders_by_area(rollup, areas, as_of),

@@ -181,6 +181,13 @@ TIMEOUT_SCHEMA = ("orderId bigint, logfilename string, logfileoffset bigint, row
                   "startTime bigint, deadline bigint")
 
 
+def order_entries(entries: DataFrame) -> DataFrame:
+    """Log entries with two fields of orders and no rows of other tables, whose times still count."""
+    needed = lambda image: F.filter(image, lambda e: e["name"].isin("orderId", "orderStatus"))
+    rows = F.transform("rows", lambda r: F.struct(needed(r["before"]).alias("before"), needed(r["after"]).alias("after")))
+    return entries.withColumn("rows", F.when(F.col("tableName") == "shop_orders", rows))
+
+
 class PaymentTimeoutStreamJob:
     """Unpaid-order starts whose payment deadline passes without payment.
 
@@ -243,7 +250,7 @@ class PaymentTimeoutStreamJob:
 
     def start(self, entries: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
-        w = (deduplicated_entries(entries).writeStream.foreachBatch(self.process)
+        w = (deduplicated_entries(order_entries(entries)).writeStream.foreachBatch(self.process)
              .option("checkpointLocation", checkpoint))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
         return w.start()
