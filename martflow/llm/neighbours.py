@@ -27,8 +27,10 @@ from martflow.sources.tables import read_table
 NEIGHBOURS = 20
 #: Length of a node's list, and of a query's while it searches.
 DEGREE, BEAM = 24, 200
-#: Random splits of the space, their leaves' size, and rounds of introductions.
-SPLITS, LEAF, ROUNDS = 8, 800, 2
+#: Random splits of the space, and their leaves' size.
+SPLITS, LEAF = 8, 800
+#: Introductions end with the round that renews less than this part of all list entries.
+FEW_NEW = 0.02
 #: Vectors from which the upper levels of the splits are learnt.
 SAMPLE = 10_000
 #: Neighbours that each node hears of from one of its neighbours.
@@ -100,11 +102,11 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarra
     return ids[top], np.take_along_axis(scores, top, axis=1)
 
 
-def first_lists(codes: DataFrame, count: int) -> DataFrame:
-    """(node, list) from the leaves of random splits."""
+def first_lists(codes: DataFrame, count: int, leaf: int = LEAF) -> DataFrame:
+    """(node, list) from the leaves, with about ``leaf`` nodes each, of random splits."""
     sample = codes.filter(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= (SAMPLE << 20) // max(count, 1)).select("code").limit(2 * SAMPLE)
     sample = restored([bytes(r[0]) for r in sample.collect()] or [bytes(5)])
-    trees = [_grow(sample, count // LEAF, np.random.default_rng(i)) for i in range(SPLITS)]
+    trees = [_grow(sample, count // leaf, np.random.default_rng(i)) for i in range(SPLITS)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +120,7 @@ def first_lists(codes: DataFrame, count: int) -> DataFrame:
         todo, rng = [np.arange(len(ids))], np.random.default_rng(0)
         while todo:
             rows = todo.pop()
-            if len(rows) > 2 * LEAF:  # the sample was too small to split this far
+            if len(rows) > 2 * leaf:  # the sample was too small to split this far
                 side, middle = _split(points[rows], rng)
                 above = points[rows] @ side > middle
                 if not 0.1 < above.mean() < 0.9:
@@ -151,6 +153,30 @@ def merged(lists: DataFrame, length: int) -> DataFrame:
             .mapInArrow(merge, "node long, list binary, open int"))
 
 
+def marked(lists: DataFrame, done: bool) -> DataFrame:
+    """(node, list) with all entries expanded, or none."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for data in batch.column("list").to_pylist():
+                found = np.frombuffer(data, _ENTRY).copy()
+                found["done"] = done
+                out.append(found.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(out, pa.binary())], ["node", "list"])
+
+    return lists.select("node", "list").mapInArrow(mark, "node long, list binary")
+
+
+def neighbour_graph(codes: DataFrame, leaf: int = LEAF) -> DataFrame:
+    """(node, list, open): lists from random splits, improved by introductions until few entries are new."""
+    lists = written(merged(first_lists(codes, codes.count(), leaf), DEGREE), "graph")
+    while True:
+        lists = written(merged(introduced(surroundings(lists, codes)).unionByName(marked(lists, True)), DEGREE), "graph")
+        new, entries = lists.agg(F.sum("open"), F.sum(F.octet_length("list")) / _ENTRY.itemsize).first()
+        if (new or 0) <= FEW_NEW * (entries or 0):
+            return lists
+
+
 def _members(lists: DataFrame) -> DataFrame:
     """(node, member) for every entry."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,31 +234,23 @@ def search(lists: DataFrame, around: DataFrame, codes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([query] * len(ids), pa.int64()),
                                                   pa.array([code] * len(ids), pa.binary())], ["node", "query", "code"])
 
-    def closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for data in batch.column("list").to_pylist():
-                found = np.frombuffer(data, _ENTRY).copy()
-                found["done"] = 1
-                out.append(found.tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(out, pa.binary())], ["node", "list"])
-
-    lists = written(lists, "search")
+    lists = written(merged(marked(lists, False), BEAM), "search")
     while lists.filter("open > 0").limit(1).count():
         wanted = (lists.filter("open > 0").join(codes, "node").select("node", "code", "list")
                   .mapInArrow(open_entries, "node long, query long, code binary"))
         seen = wanted.join(around, "node").select("query", "code", "near").mapInArrow(score, "node long, list binary")
-        lists = written(merged(seen.unionByName(lists.select("node", "list").mapInArrow(closed, "node long, list binary")), BEAM), "search")
+        lists = written(merged(seen.unionByName(marked(lists, True)), BEAM), "search")
     return lists
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, leaf: int = LEAF) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``queries`` selects.
 
     ``vectors`` has vec_id and embedding.  Returns query_id, rank, vec_id and
     score; ties go to the smaller vec_id, and a row is no neighbour of
     itself.  Vectors that are null, zero or not finite take no part, nor do
-    those whose length is not the most common one.
+    those whose length is not the most common one.  The first lists compare
+    groups of ``leaf`` vectors.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"), queries.alias("asks")).filter(
@@ -250,9 +268,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
 
     nodes = rows.filter("vec_id = node").select("node", "vector").dropDuplicates(["node"])
     codes = written(nodes.mapInArrow(code, "node long, code binary"), "codes")
-    lists = written(merged(first_lists(codes, codes.count()), DEGREE), "graph")
-    for _ in range(ROUNDS):
-        lists = written(merged(introduced(surroundings(lists, codes)).unionByName(lists.select("node", "list")), DEGREE), "graph")
+    lists = neighbour_graph(codes, leaf)
     asking = rows.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("node"), F.col("vector").alias("query")).dropDuplicates(["query_id"])
     found = search(lists.join(asking.select("node").distinct(), "node", "left_semi"), written(surroundings(lists, codes), "surroundings"), codes)
     # the best by rounded vectors, with some to spare, and rows equal to the query's own

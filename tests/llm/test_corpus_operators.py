@@ -167,14 +167,16 @@ def test_quality_measures_and_cascade(documents, empty):
     assert quality.keep_good(empty).count() == 0
 
 
-def test_neighbours_recall_and_exact_scores(spark):
+@pytest.mark.parametrize("leaf", [neighbours.LEAF, 40])
+def test_neighbours_recall_and_exact_scores(spark, leaf):
+    """With small leaves, most neighbours are found through the graph."""
     rng = np.random.default_rng(2)
     points = np.concatenate([rng.standard_normal((900, 16)), np.tile(rng.standard_normal(16), (60, 1))])
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
     odd = [(2000, None), (2010, [0.0] * 16), (2020, [float("nan")] * 16), (2030, [None] * 16), (2040, [1.0])]
     df = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
     got = {}
-    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 10 == 0, 20).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 10 == 0, 20, leaf).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert sorted(got) == list(range(0, 960, 10))
     hits = 0
