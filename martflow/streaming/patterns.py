@@ -4,8 +4,7 @@ timeouts.
 Alerts on activity and racks equal the batch jobs' for any order of arrival.
 Spark's state store keeps the readings of each key in blocks of time, just
 long enough for the rules to need no more than a block and the one before it.
-New readings are added to a block's list, and nothing else is written.  A
-micro-batch judges the blocks its readings touch by the same rules as the
+Only lists of blocks that get new readings are written.  A micro-batch judges the blocks its readings touch by the same rules as the
 batch jobs, with and without the new readings, and publishes the difference:
 ``change`` is 1 for an alert that is raised and -1 for one that a late reading
 withdraws.  ``result`` gives the alerts that stand.
@@ -13,13 +12,9 @@ withdraws.  ``result`` gives the alerts that stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from martflow.functions.text import text_to_int
 from martflow.operators import changes as ch
@@ -28,22 +23,6 @@ from martflow.streaming.state import BatchOutput, VersionedTable, use_disk_state
 from martflow.streaming.warehouse import deduplicated_entries
 
 
-class _Blocks(StatefulProcessor):
-    """Adds new readings (JSON) to the list of their block and returns all it has."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.readings = handle.getListState("readings", "reading string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh = [reading for batch in rows for reading in batch["reading"]]
-        stored = [reading for reading, in self.readings.get()]
-        self.readings.appendList([(reading,) for reading in fresh])
-        yield pd.DataFrame({"block": key[-1], "reading": stored + fresh, "fresh": [False] * len(stored) + [True] * len(fresh)})
-
-    def close(self) -> None:
-        pass
-
-
 def _net(changes: DataFrame) -> DataFrame:
     """Add up the changes of equal alerts; those that cancel out are left out."""
     columns = [c for c in changes.columns if c != "change"]
@@ -78,17 +57,23 @@ class _PatternJob:
         return F.floor(F.col(self.time_col) / F.lit(self.reach_ms))
 
     def neighbourhoods(self, events: DataFrame) -> DataFrame:
-        """All readings of the blocks that new events fall into or can be seen from."""
+        """All readings of the blocks that new events fall into or can be seen from.
+
+        In a stream ``current_timestamp`` is the time of the micro-batch, also
+        when that runs again, and so tells new readings from stored ones.
+        """
         blocks = F.array(self.block(), self.block() + 1)
         readings = self.prepare(events).filter(F.col(self.time_col).isNotNull())
-        return (readings.select(self.key, F.explode(blocks).alias("block"), F.to_json(F.struct(*readings.columns)).alias("reading"))
-                .groupBy(self.key, "block")
-                .transformWithStateInPandas(_Blocks(), "block long, reading string, fresh boolean", "Append", "None"))
+        arrived = F.struct(F.struct(*readings.columns).alias("reading"), F.current_timestamp().alias("arrived"))
+        return (readings.select(self.key, F.explode(blocks).alias("block"), arrived.alias("_a"))
+                .groupBy(self.key, "block").agg(F.collect_list("_a").alias("_all"))
+                .select("block", F.explode("_all").alias("_a"))
+                .select("block", "_a.reading", (F.col("_a.arrived") == F.current_timestamp()).alias("fresh")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish how the batch's new readings change the alerts of their blocks."""
         change = F.when(F.col("fresh"), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
-        readings = batch.select(F.from_json("reading", self.schema).alias("_r"), "block", F.explode(change).alias("change"))
+        readings = batch.select(F.col("reading").alias("_r"), "block", F.explode(change).alias("change"))
         # every block, with (1) and without (-1) the new readings, is judged by itself, as if it were a key
         readings = (readings.select("_r.*", "block", "change")
                     .withColumn(self.key, F.struct(self.key, "block", "change")).drop("block", "change").persist())
@@ -105,7 +90,7 @@ class _PatternJob:
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         use_disk_state(self.spark)
-        w = self.neighbourhoods(events).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        w = self.neighbourhoods(events).writeStream.outputMode("update").foreachBatch(self.process).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
         return w.start()
 

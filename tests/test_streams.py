@@ -107,6 +107,16 @@ def test_pattern_streams_correct_alerts_for_late_and_misdated_readings(spark):
         assert rows(want) and rows(job.result()) == rows(want)
 
 
+def test_pattern_streams_keep_readings_without_a_python_call_for_each_key(spark, sf001):
+    """Most keys have a reading or two, so a call for each would cost far more than the rules."""
+    from martflow.streaming import patterns as spt
+    from martflow.streaming.sources import stream_topic
+    work = tempfile.mkdtemp(prefix="run-work-")
+    for kind, table in ((spt.LoginFailureStreamJob, "user_activity"), (spt.MessageAlertStreamJob, "user_activity"), (spt.RackAlertStreamJob, "rack_events")):
+        plan = kind(spark, work).neighbourhoods(stream_topic(spark, sf001, table))._jdf.queryExecution().analyzed().toString()
+        assert "Aggregate" in plan and "Python" not in plan and "PySpark" not in plan and "Pandas" not in plan
+
+
 def test_pattern_streams_resume_after_a_restart(spark, sf001, topic_dir):
     work = tempfile.mkdtemp(prefix="run-work-")
     jobs = {"login_failures_stream": "user_activity", "message_alerts_stream": "user_activity", "rack_alerts_stream": "rack_events"}
