@@ -35,6 +35,10 @@ TOP_PHRASES = 2000
 CONTAINED_PERCENT = 50
 #: Suffixes (after those of a slice were put together) that a group of subtrees should have.
 GROUP_LEAVES = 1 << 20
+#: Text that a task works on at a time; its suffixes take about twenty times as much memory.
+SLICE_BYTES = 8 << 20
+#: Bytes of suffixes on their way to groups that a task gathers before it sends them.
+PARCEL_BYTES = 1 << 20
 #: Prefixes of one length that may be over the budget at most; the budget grows to keep this bound.
 MOST_EXTENDED = 200_000
 #: Parts of a language that rank their phrases before the rest is ranked together.
@@ -84,7 +88,7 @@ def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
 
 def _by_language(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """Language, different words, suffixes, their counts and the hashes of their prefixes, for each language of a slice."""
-    for part in text_slices(batches):
+    for part in text_slices(batches, SLICE_BYTES):
         langs: dict[str, list[bytes]] = {}
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
             langs.setdefault(lang, []).append(text)
@@ -148,7 +152,7 @@ def _subtree_counts(texts: DataFrame, depth: int, extended: list[np.ndarray], gr
             group = ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group)
             bounds = np.flatnonzero(np.diff(group[order], prepend=-1, append=groups))
-            rows, in_use, number = [], np.zeros(len(words) + 1, bool), np.full(len(words) + 1, -1, "<i4")
+            rows, size, in_use, number = [], 0, np.zeros(len(words) + 1, bool), np.full(len(words) + 1, -1, "<i4")
             for a, b in zip(bounds, bounds[1:]):
                 some = suffixes[:, order[a:b]]
                 in_use[some] = True
@@ -157,10 +161,13 @@ def _subtree_counts(texts: DataFrame, depth: int, extended: list[np.ndarray], gr
                 number[used] = np.arange(len(used))
                 rows.append({"group": int(group[order[a]]), "lang": lang, "words": b"\n".join(words.take(pa.array(used)).to_pylist()),
                              "suffixes": number[some].tobytes(), "own": own[order[a:b]].tobytes(), "times": times[order[a:b]].astype("<i8").tobytes()})
-            for i in range(0, len(rows), 256):
-                yield pa.RecordBatch.from_pylist(rows[i:i + 256], schema=parcels)
+                size += sum(len(rows[-1][c]) for c in contents)
+                if size >= PARCEL_BYTES or b == bounds[-1]:
+                    yield pa.RecordBatch.from_pylist(rows, schema=parcels)
+                    rows, size = [], 0
 
-    parcels = pa.schema([("group", pa.int64()), ("lang", pa.string()), *[(c, pa.binary()) for c in ("words", "suffixes", "own", "times")]])
+    contents = ("words", "suffixes", "own", "times")
+    parcels = pa.schema([("group", pa.int64()), ("lang", pa.string()), *[(c, pa.binary()) for c in contents]])
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -22,11 +22,11 @@ def byte_table(blanks: bytes, breaks: bytes = b"") -> bytes:
     return bytes(table)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches with a binary column text, cut into parts of about ``SLICE_BYTES``."""
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches with a binary column text, cut into parts of about ``size`` bytes of text."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-        bounds = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(ends)]
+        bounds = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(ends)]
         for a, b in zip(bounds, bounds[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
@@ -40,8 +40,11 @@ def word_ids(texts: list[bytes], table: bytes) -> tuple[pa.Array, np.ndarray, np
     """
     joined = b"\n".join([t.translate(table) for t in texts])
     data = np.frombuffer(joined, np.uint8)
-    feed = data == 0x0A
-    blank = feed | (data == 0x20)
-    starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
-    words = pa.array(joined.split(), pa.binary()).dictionary_encode()
-    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.searchsorted(np.flatnonzero(feed), starts)
+    feeds = np.flatnonzero(data == 0x0A)
+    letter = (data != 0x0A) & (data != 0x20)
+    edges = np.flatnonzero(np.diff(letter, prepend=False, append=False))
+    starts = edges[::2]
+    offsets = np.concatenate(([0], np.cumsum(edges[1::2] - starts))).astype(np.int32)
+    # words lie side by side in one buffer; as Python objects they would take many times the text
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), np.searchsorted(feeds, starts)

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from martflow.llm import phrases
@@ -57,3 +59,16 @@ def test_equals_brute_force(spark, longest, leaves, top):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_a_task_works_in_bounded_memory():
+    """A batch of 32 MB of made-up text must not need memory for all of its suffixes at once."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["so", "many", "words", "of", "text"], k=2000)).encode() for _ in range(100)] * 33
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": pa.array(texts, pa.binary())})
+    tracemalloc.start()
+    words = sum(int(times.sum()) for _, _, _, times, _ in phrases._by_language(iter([batch]), 3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert words == 2000 * len(texts)
+    assert peak < 200_000_000
