@@ -24,6 +24,7 @@ ACCESS_LOG_LONG_PATTERN = (
     r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^"]+)" (\d{3}) (\S+) '
     r'"((?:[^"\\]|\\.)*+)" "((?:[^"\\]|\\.)*+)" "([^"]*)" "([^"]*)"$'
 )
+LOG_TIME_PATTERN = r"^\S+ \S+ \S+ \[([^\]]+)\]"
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 FIELDS = ("uid", "ip", "ident", "time", "requestMethod", "requestUrl",
           "requestProtocol", "responseStatus", "responseBodyBytes",
@@ -67,20 +68,26 @@ def parse_access_log(log: DataFrame, dedupe: bool = True) -> DataFrame:
     Copies share a topic_offset and count once (streams dedupe with bounded
     state beforehand and pass ``dedupe=False``).  Each line is matched
     three times in all: the pattern test, the long-form test and one pass
-    that captures every field.
+    that captures every field.  Visitor, address and time stand before any
+    quotes, so they are cut out without that pass: a filter on ``_ok`` is
+    moved below the parsing, and jobs that only count need no other field.
     """
     lines = log.dropDuplicates(["topic_offset"]) if dedupe else log
     line = F.col("line")
+    matched = line.rlike(ACCESS_LOG_PATTERN)
     staged = lines.select(
-        "topic_offset", "arrival_time", "line",
+        "topic_offset", "arrival_time", "line", matched.alias("_matched"),
         line.rlike(ACCESS_LOG_LONG_PATTERN).alias("_long"),
-        regex_groups(line, ACCESS_LOG_PATTERN, len(FIELDS), line.rlike(ACCESS_LOG_PATTERN)).alias("_g"))
+        regex_groups(line, ACCESS_LOG_PATTERN, len(FIELDS), matched).alias("_g"))
     cols = {name: F.col("_g")[i] for i, name in enumerate(FIELDS)}
+    cols["uid"] = F.when(F.col("_matched"), F.substring_index("line", " ", 1))
+    cols["ip"] = F.when(F.col("_matched"), F.substring_index(F.substring_index("line", " ", 2), " ", -1))
+    cols["time"] = F.when(F.col("_matched"), F.regexp_extract("line", LOG_TIME_PATTERN, 1))
     cols["cookie"] = F.when(F.col("_long"), cols["cookie"])
     cols["address"] = F.when(F.col("_long"), cols["address"])
     parsed = staged.select("topic_offset", "arrival_time", "line",
                            *[c.alias(n) for n, c in cols.items()],
-                           F.col("_g").isNotNull().alias("_matched"))
+                           "_matched")
     ts = F.try_to_timestamp(F.col("time"), F.lit(LOG_TIME_FORMAT))
     return (parsed.withColumn("_ts", ts)
             .withColumn("_ok", F.coalesce(F.col("_matched") & F.col("_ts").isNotNull(), F.lit(False)))

@@ -4,8 +4,9 @@ timeouts.
 Alerts on activity and racks equal the batch jobs' for any order of arrival.
 Spark's state store keeps the readings of each key in blocks of time, just
 long enough for the rules to need no more than a block and the one before it.
-Only lists of blocks that get new readings are written.  A micro-batch judges the blocks its readings touch by the same rules as the
-batch jobs, with and without the new readings, and publishes the difference:
+Only lists of blocks that get new readings are written.  A micro-batch judges
+the blocks its readings touch by the same rules as the batch jobs, with and
+without the new readings, and publishes the difference:
 ``change`` is 1 for an alert that is raised and -1 for one that a late reading
 withdraws.  ``result`` gives the alerts that stand.
 """

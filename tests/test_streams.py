@@ -132,6 +132,13 @@ def test_pattern_streams_resume_after_a_restart(spark, sf001, topic_dir):
     assert got["rack_alerts_stream"] == rows(pattern_jobs.temperature_alerts(spark, sf001))
 
 
+def test_counting_clicks_does_not_capture_every_field(spark, sf001):
+    from martflow.operators import clicks as ck
+    parsed = ck.parse_access_log(spark.read.parquet(f"{sf001}/access_log.parquet"), dedupe=False)
+    plan = parsed.filter("_ok").select("_ts", "uid", "ip")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
+
+
 def test_event_streams_on_a_table_in_several_files(spark, sf001, topic_dir):
     """A table written by Spark is a folder of part files; every stream reads it like a single file."""
     from martflow.plans import events as event_jobs
