upsert_order_detail: leave unused log entries out of the stream's dedupe

Symptom: Transaction markers and changes of tables that no job reads were shuffled, looked up in the state store and remembered for good, only to be dropped right after.
Evidence: On 21,653 log entries the dedupe stage took in all 21,653; the query used 3463 task seconds and 1778 JVM CPU seconds a GB and wrote 15 MB in shuffles.
Fix: The change stream keeps only row changes of the shop tables before it deduplicates entries by their log position.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2475 -> 1334 s, shuffle 2.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 4.84 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2766 -> 2090 s, shuffle 11.09 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 106.92 -> 29.12 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 2161 -> 1374 s, shuffle 2.17 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 4.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -56,6 +56,15 @@ def _image_to_map(image: Column) -> Column:
     return F.map_from_entries(F.filter(image, lambda e: e["name"].isNotNull()))
 
 
+def needed_entries(entries: DataFrame) -> DataFrame:
+    """The row changes of the shop tables, without the log's other entries.
+
+    Deduplicating a stream then moves and remembers far less than the log holds.
+    """
+    return entries.filter(~F.col("entryType").isin(*TRANSACTION_MARKERS) & F.col("tableName").isin(*TABLE_KEYS)
+                          & F.lower("eventType").isin(*ROW_EVENTS))
+
+
 def normalize_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """One change per changed row of every data entry.
 
