goods_wide_stream: dedupe the log without images that no output reads

Symptom: The dedupe shuffled and the job cached both images of every changed row, though a change takes only one, and whole order images of which the goods job checks just the key.
Evidence: On 21,653 log entries the dedupe read 8 MB of the 13 MB that the query shuffled; it used 2885 task seconds and 1528 JVM CPU seconds a GB.
Fix: Before the dedupe, rows keep only the image that their change is built from, and tables whose images no wanted output reads keep only their key. Rejects are found as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 956 s, shuffle 1.73 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 20.17 -> 4.87 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3149 -> 1526 s, shuffle 9.14 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 118.25 -> 29.26 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 907 -> 1072 s, shuffle 1.73 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 20.17 -> 4.87 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -56,13 +56,27 @@ def _image_to_map(image: Column) -> Column:
     return F.map_from_entries(F.filter(image, lambda e: e["name"].isNotNull()))
 
 
-def needed_entries(entries: DataFrame) -> DataFrame:
-    """The row changes of the shop tables, without the log's other entries.
+def needed_entries(entries: DataFrame, whole) -> DataFrame:
+    """Log entries with only what jobs on the shop tables read.
 
-    Deduplicating a stream then moves and remembers far less than the log holds.
+    Keeps the row changes of the shop tables and, of each changed row, the
+    image that ``normalize_changes`` takes.  Tables not named in ``whole`` keep
+    just their key, which tells rejects.  Deduplicating a stream then moves
+    and remembers far less than the log holds.
     """
-    return entries.filter(~F.col("entryType").isin(*TRANSACTION_MARKERS) & F.col("tableName").isin(*TABLE_KEYS)
-                          & F.lower("eventType").isin(*ROW_EVENTS))
+    event = F.lower("eventType")
+    key = F.create_map(*[F.lit(x) for pair in TABLE_KEYS.items() for x in pair])[F.col("tableName")]
+    is_whole = F.col("tableName").isin(*whole)
+
+    def fields(image: Column) -> Column:
+        return F.when(is_whole, image).otherwise(F.filter(image, lambda e: e["name"] == key))
+
+    images = F.transform("rows", lambda row: F.struct(
+        F.when(event == "delete", fields(row["before"])).alias("before"),
+        F.when(event != "delete", fields(row["after"])).alias("after")))
+    return (entries.filter(~F.col("entryType").isin(*TRANSACTION_MARKERS)
+                           & F.col("tableName").isin(*TABLE_KEYS) & event.isin(*ROW_EVENTS))
+            .withColumn("rows", images))
 
 
 def normalize_changes(entries: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -34,7 +34,7 @@ def test_normalize_multi_row_markers_and_replays(spark):
     assert out[4].columns["catName"] == "y"
 
 
-def test_needed_entries_give_the_same_rejects_and_dimensions(spark):
+def test_needed_entries_give_the_same_rejects_and_images(spark):
     """Made-up log with a replay, keys that are missing, null or named twice, and entries that no job reads."""
     order = lambda *keys: [*[("orderId", k) for k in keys], ("totalMoney", "5"), (None, "n")]
     entries = [entry(4, "", None, [], kind="TRANSACTIONBEGIN"), entry(5, "shop_users", "INSERT", [([], image(userId="1"))]),
@@ -44,12 +44,16 @@ def test_needed_entries_give_the_same_rejects_and_dimensions(spark):
                entry(30, "shop_goods", "DELETE", [(image(goodsId="1", goodsName="a"), None), (None, None), None]),
                entry(40, "shop_goods", "Insert", []), entry(50, "shop_goods", "INSERT", None)]
     log = spark.createDataFrame(entries, ENTRY)
-    needed = ch.needed_entries(log)
+    needed = ch.needed_entries(log, ["shop_goods"])
     assert sorted(r.logfileOffset for r in needed.collect()) == [10, 20, 20, 30, 40, 50]
     whole, cut = ch.normalize_changes(log), ch.normalize_changes(needed)
     listed = lambda df: sorted(map(str, df.collect()))
     assert listed(ch.change_rejects(cut)) == listed(ch.change_rejects(whole)) and ch.change_rejects(cut).count() == 7
     assert listed(dim.dimension_changes(cut)) == listed(dim.dimension_changes(whole)) != []
+    orders = cut.filter("tableName = 'shop_orders'").collect()
+    assert len(orders) == 5 and all(set(r["columns"]) <= {"orderId"} for r in orders)
+    updated = needed.filter("logfileOffset = 20").first()["rows"][0]
+    assert updated.before is None and [p.value for p in updated.after] == ["x", "3"]
 
 
 def test_repeated_name_on_a_session_with_the_default_map_policy(spark):
